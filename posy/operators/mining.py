@@ -71,7 +71,11 @@ def _fpgrowth_itemsets(basket_items: DataFrame, min_support: float) -> DataFrame
     if data.isEmpty():
         return data.sparkSession.createDataFrame([], "items array<string>, freq bigint")
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(data)
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
+    # The model's itemsets are an uncached view of the mining run; store them
+    # once so rule derivation does not mine again for every join.
+    return _checkpoint(
+        model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
+    )
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:

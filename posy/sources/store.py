@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -48,8 +48,12 @@ def _bucketed(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
 
 
 def write_stored(df: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create or fully replace the stored table at ``path``."""
-    _bucketed(df, keys, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    """Create or fully replace the stored table at ``path``.
+
+    Rows are shuffled by bucket first, so each bucket is written by one task
+    as one file instead of one small file per task and bucket.
+    """
+    _bucketed(df, keys, buckets).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def merge_stored(updates: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
@@ -61,7 +65,7 @@ def merge_stored(updates: DataFrame, path: str, keys: list[str], buckets: int =
     stored = read_stored(spark, path)
     upd = _bucketed(updates, keys, buckets)
     if stored is None:
-        upd.write.partitionBy(BUCKET).parquet(path)
+        upd.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
         return
     stored = spark.read.parquet(path)
     touched = upd.select(BUCKET).distinct()
@@ -71,7 +75,7 @@ def merge_stored(updates: DataFrame, path: str, keys: list[str], buckets: int =
     )
     merged = kept.unionByName(upd.select(*stored.columns)).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.repartition(BUCKET).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
