@@ -8,7 +8,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from posy.operators import baskets as B
 from posy.operators import catalog as C
@@ -212,4 +211,3 @@ def test_pair_cooccurrence_brute_force(spark):
     got = {(r["label_a"], r["label_b"]): r["baskets"] for r in B.pair_cooccurrence(purchased, 2).collect()}
     want = Counter(p for b in baskets for p in itertools.combinations(b, 2))
     assert got == {k: v for k, v in want.items() if v >= 2}
-    assert F is not None
