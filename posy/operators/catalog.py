@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posy.operators.lines import labelled_varieties
+from posy.sources.store import cut_lineage
 
 
 def labels_to_varieties(varieties: DataFrame, labels: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -106,10 +107,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         .filter(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
         .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
         .distinct()
-        .checkpoint(eager=True)
     )
+    e = cut_lineage(e)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
+        nxt = cut_lineage(_small_star(_large_star(e)))
         changed = not nxt.exceptAll(e).isEmpty() or not e.exceptAll(nxt).isEmpty()
         e = nxt
         if not changed:

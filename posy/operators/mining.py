@@ -8,8 +8,9 @@ Two miners produce the same itemsets:
   e.g. a customer segment), each against its own support threshold. Level k
   keeps, for every basket, the frequent (k-1)-sets it contains and extends
   each with a larger frequent label of the same basket; counts use partial
-  aggregation and the survivors are written to the checkpoint folder, so
-  lineage stays one level deep and a lost executor only repeats one level.
+  aggregation; level tables are cached and written to the checkpoint folder
+  every few levels, so lineage, and the work a lost executor repeats, stays
+  a few levels deep.
 
 Rules are derived from the itemsets with two joins, identically for both
 miners: ``confidence = freq(A + c) / freq(A)``, ``lift = confidence /
@@ -18,10 +19,13 @@ miners: ``confidence = freq(A + c) / freq(A)``, ``lift = confidence /
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from posy.sources.store import cut_lineage
+
 # The reference's thresholds: over all baskets, and inside one customer group.
 MIN_SUPPORT_ALL, MIN_CONFIDENCE_ALL = 0.1, 0.6
 MIN_SUPPORT_GROUP, MIN_CONFIDENCE_GROUP = 0.02, 0.3
@@ -79,7 +83,7 @@ def _fpgrowth_itemsets(basket_items: DataFrame, min_support: float) -> DataFrame
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 _POP = "_population"
@@ -92,12 +96,27 @@ def _with_population(df: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, l
     return df.withColumn(_POP, F.lit(0)), [_POP]
 
 
+# Level tables are cached between levels and written to the checkpoint folder
+# every few levels, which bounds lineage (and recomputation after a lost
+# executor) to at most this many levels.
+CHECKPOINT_EVERY = 3
+
+
+def _materialize(df: DataFrame, level: int) -> tuple[DataFrame, int]:
+    """Cache ``df`` (checkpointing it every few levels) and return it with its row count."""
+    if level % CHECKPOINT_EVERY == 0:
+        df = cut_lineage(df)
+    else:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df, df.count()
+
+
 def _levelwise_itemsets(basket_items: DataFrame, min_support: float, keys: tuple[str, ...]) -> DataFrame:
     b, k = _with_population(basket_items.select(*keys, "items"), tuple(keys))
     # One row per population; bounded by the number of keys (segments).
-    thresholds = _checkpoint(basket_counts(b, tuple(k)).withColumn("min_count", _min_count(min_support)))
+    thresholds = cut_lineage(basket_counts(b, tuple(k)).withColumn("min_count", _min_count(min_support)))
 
-    singles = _checkpoint(
+    singles = cut_lineage(
         b.select(*k, F.explode("items").alias("label"))
         .groupBy(*k, "label").agg(F.count(F.lit(1)).alias("freq"))
         .join(F.broadcast(thresholds), k)
@@ -109,16 +128,19 @@ def _levelwise_itemsets(basket_items: DataFrame, min_support: float, keys: tuple
     # Cut every basket down to its frequent labels (one row per population,
     # bounded by the label vocabulary) and drop baskets that cannot hold a pair.
     frequent_labels = singles.groupBy(*k).agg(F.collect_set("label").alias("frequent"))
-    rows = _checkpoint(
+    rows, n_rows = _materialize(
         b.join(F.broadcast(frequent_labels), k)
         .select(*k, F.array_sort(F.array_intersect("items", "frequent")).alias("items"))
         .filter(F.size("items") >= 2)
         .select(*k, "items", F.posexplode("items").alias("last", "label"))
         .select(*k, "items", F.array("label").alias("itemset"), "last")
-        .filter(F.col("last") < F.size("items") - 1)
+        .filter(F.col("last") < F.size("items") - 1),
+        0,
     )
-
-    while not rows.isEmpty():
+    cached = [rows]
+    depth = 1
+    while n_rows > 0:
+        depth += 1
         cand = rows.select(
             *k, "items", "itemset", "last",
             F.posexplode(F.slice("items", F.col("last") + 2, F.size("items"))).alias("step", "label"),
@@ -127,29 +149,36 @@ def _levelwise_itemsets(basket_items: DataFrame, min_support: float, keys: tuple
             F.concat("itemset", F.array("label")).alias("itemset"),
             (F.col("last") + 1 + F.col("step")).alias("last"),
         )
-        level = _checkpoint(
+        level, n_level = _materialize(
             cand.groupBy(*k, "itemset").agg(F.count(F.lit(1)).alias("freq"))
             .join(F.broadcast(thresholds), k)
             .filter(F.col("freq") >= F.col("min_count"))
-            .select(*k, "itemset", "freq")
+            .select(*k, "itemset", "freq"),
+            depth,
         )
-        n_level = level.count()
+        cached.append(level)
         if n_level == 0:
             break
         levels.append(level.select(*k, F.col("itemset").alias("items"), "freq"))
         survivors = level.select(*k, "itemset")
         if n_level <= BROADCAST_ITEMSET_ROWS:
             survivors = F.broadcast(survivors)
-        rows = _checkpoint(
+        rows, n_rows = _materialize(
             cand.join(survivors, [*k, "itemset"], "left_semi")
             # Sets ending at the basket's last label cannot be extended.
-            .filter(F.col("last") < F.size("items") - 1)
+            .filter(F.col("last") < F.size("items") - 1),
+            depth,
         )
+        cached.append(rows)
 
     out = levels[0]
     for level in levels[1:]:
         out = out.unionByName(level)
-    return out.drop(_POP) if not keys else out
+    # The union is stored once so the cached levels can be released.
+    out = cut_lineage(out.drop(_POP) if not keys else out)
+    for df in cached:
+        df.unpersist()
+    return out
 
 
 def association_rules(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posy.operators.mining import frequent_itemsets
+from posy.sources.store import cut_lineage
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
@@ -77,7 +78,7 @@ def sampled_frequent_itemsets(basket_items: DataFrame, min_support: float, fract
     """
     sample = basket_items.sample(withReplacement=False, fraction=fraction, seed=seed).persist()
     try:
-        found = frequent_itemsets(sample, min_support * 0.9).checkpoint(eager=True)
+        found = cut_lineage(frequent_itemsets(sample, min_support * 0.9))
     finally:
         sample.unpersist()
     return found.select(

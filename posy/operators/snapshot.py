@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posy.sources.store import merge_stored, read_stored, write_stored
+from posy.sources.store import cut_lineage, merge_stored, read_stored, write_stored
 
 STATE = ["purchase", "charge_date", "total_items", "current_percentage"]
 
@@ -71,7 +71,7 @@ def merge_box_changes(updates: DataFrame, path: str) -> DataFrame:
     if stored is None:
         raise RuntimeError(f"no stored box table at {path}; build it first")
     # Materialized now: the merge below rewrites the files this plan reads.
-    unknown = unknown_box_changes(stored, updates).checkpoint(eager=True)
+    unknown = cut_lineage(unknown_box_changes(stored, updates))
     touched = stored.join(updates.select("box_id").distinct(), "box_id", "left_semi")
     as_changes = touched.select(
         "box_id", *STATE,

@@ -21,7 +21,7 @@ from posy.operators import segments as G
 from posy.operators import sketches as K
 from posy.operators import snapshot as N
 from posy.sources import json_export as J
-from posy.sources.store import read_stored, work_dir, write_stored, merge_stored
+from posy.sources.store import cut_lineage, merge_stored, read_stored, work_dir, write_stored
 from posy.sources.tables import Tables, table_path
 from posy.streaming import words as W
 
@@ -183,7 +183,7 @@ def write_rules(spark: SparkSession, root: str, out: str, min_labels: int = B.MI
                 min_support: float = M.MIN_SUPPORT_ALL, min_confidence: float = M.MIN_CONFIDENCE_ALL) -> None:
     """Write the itemset table to ``out/itemsets`` and the rule table to ``out/rules``."""
     _, itemsets, rules = _global_rules(spark, root, min_labels, min_support, min_confidence)
-    itemsets = itemsets.checkpoint(eager=True)
+    itemsets = cut_lineage(itemsets)
     itemsets.write.mode("overwrite").parquet(f"{out}/itemsets")
     rules.write.mode("overwrite").parquet(f"{out}/rules")
 
@@ -218,7 +218,7 @@ def cart_subsets(spark: SparkSession, root: str) -> DataFrame:
 def group_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rules over all customers' baskets at the per-group thresholds (more than 4 labels, 0.02, 0.3)."""
     b = B.baskets(purchased(spark, root), B.MIN_LABELS_GROUP).select("purchase", "items").persist()
-    return M.mine_rules(b, M.MIN_SUPPORT_GROUP, M.MIN_CONFIDENCE_GROUP)[1].checkpoint(eager=True)
+    return cut_lineage(M.mine_rules(b, M.MIN_SUPPORT_GROUP, M.MIN_CONFIDENCE_GROUP)[1])
 
 
 def suggested_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -333,9 +333,9 @@ def balanced_assignment(spark: SparkSession, root: str, k: int = G.DEFAULT_K, se
     if vectors.isEmpty():
         raise ValueError("no active customers to segment")
     bis, bis_model = G.bisecting_kmeans(vectors, k, seed)
-    bis = bis.select("customer", "segment").checkpoint(eager=True)
+    bis = bis.select("customer", "segment").persist()
     km, _ = G.kmeans(vectors, len(bis_model.clusterCenters()), seed)
-    km = km.select("customer", "segment").checkpoint(eager=True)
+    km = km.select("customer", "segment").persist()
     fits = [("bisecting_kmeans", bis, G.balance_score(bis)), ("kmeans", km, G.balance_score(km))]
     ranked = sorted(enumerate(fits), key=lambda f: (f[1][2] is None, f[1][2] or 0.0, f[0]))
     name, winner, _ = ranked[0][1]
@@ -414,7 +414,31 @@ def segment_rules_for(purchased_lines_df: DataFrame, assignment: DataFrame,
     """One rule table with a segment column, all segments mined in one level-wise pass."""
     sb = B.segment_baskets(purchased_lines_df, assignment).select("segment", "purchase", "items").persist()
     rules = M.mine_rules(sb, min_support, min_confidence, keys=("segment",))[1]
-    return rules.checkpoint(eager=True)
+    return cut_lineage(rules)
+
+
+def write_segment_rules(purchased_lines_df: DataFrame, assignment: DataFrame, out: str) -> None:
+    """Write the rules of every segment as one table with a segment column."""
+    segment_rules_for(purchased_lines_df, assignment).write.mode("overwrite").partitionBy("segment").parquet(out)
+
+
+def write_segment_roster(assignment: DataFrame, out: str) -> None:
+    """Write the assignment table to ``out/assignment`` and the roster report to ``out/roster``."""
+    assignment.select("customer", "segment").write.mode("overwrite").parquet(f"{out}/assignment")
+    G.segment_roster(assignment).write.mode("overwrite").parquet(f"{out}/roster")
+
+
+def write_balanced_segments(spark: SparkSession, root: str, out: str, k: int = G.DEFAULT_K) -> str:
+    """Write the assignment and roster of the more balanced fit; return the winning model's name."""
+    winner, name = balanced_assignment(spark, root, k)
+    write_segment_roster(winner, out)
+    return name
+
+
+def write_segment_suggestions(spark: SparkSession, root: str, assignment: DataFrame, out: str) -> None:
+    """Mine every segment in one pass and write each customer's suggestions and substitutes."""
+    suggest_with_segments(spark, root, assignment, seed_from_history(spark, root)) \
+        .write.mode("overwrite").partitionBy("kind").parquet(out)
 
 
 def suggest_with_segments(spark: SparkSession, root: str, assignment: DataFrame, seeds: DataFrame,

@@ -73,10 +73,27 @@ def merge_stored(updates: DataFrame, path: str, keys: list[str], buckets: int =
         stored.join(F.broadcast(touched), BUCKET, "left_semi")
         .join(upd.select(*keys), keys, "left_anti")
     )
-    merged = kept.unionByName(upd.select(*stored.columns)).checkpoint(eager=True)
+    merged = cut_lineage(kept.unionByName(upd.select(*stored.columns)))
     (
         merged.repartition(BUCKET).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
     )
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder and read back, computed once.
+
+    An eager checkpoint runs one job to materialize the rows and another to
+    write them; caching first lets the write read the cached rows instead of
+    recomputing the plan. The cache is dropped once the files exist, so a
+    lost executor later re-reads the checkpoint files, not the lineage.
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
