@@ -237,3 +237,20 @@ def cart_subsets(carts: DataFrame, key: str = "customer", max_items: int = MAX_S
         (F.row_number().over(order) - 1).cast("string").alias("subset_id"),
         "items", "item_size",
     )
+
+
+def monthly_label_share(purchased: DataFrame) -> DataFrame:
+    """Per (month, label): baskets of that charge month holding the label, and their share.
+
+    ``month`` is the charge date's ``yyyyMM``; a basket belongs to every month
+    its boxes are charged in. Lines without a charge date are left out.
+    """
+    dated = purchased.filter(F.col("charge_date").isNotNull()).select(
+        (F.col("charge_date") / 100).cast("bigint").alias("month"), "purchase", "label"
+    )
+    per_month = dated.groupBy("month").agg(F.countDistinct("purchase").alias("month_baskets"))
+    per_label = dated.groupBy("month", "label").agg(F.countDistinct("purchase").alias("baskets"))
+    # One row per month: a few dozen rows for years of data.
+    return per_label.join(F.broadcast(per_month), "month").select(
+        "month", "label", "baskets", (F.col("baskets") / F.col("month_baskets")).alias("share")
+    )

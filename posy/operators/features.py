@@ -173,3 +173,21 @@ def profile_zscores(profile: DataFrame) -> DataFrame:
 def assemble_vector(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
     """MLlib vector column from numeric columns (rows with a null are skipped)."""
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="skip").transform(df)
+
+
+def customer_recency(boxes: DataFrame) -> DataFrame:
+    """Per customer with a bought, dated box: recency in days, bought boxes and stems.
+
+    Recency counts days from the customer's last charge date to the latest
+    charge date of any bought box, the snapshot's end; it is obtained as a
+    scalar subquery, so the plan stays one aggregate by customer.
+    """
+    bought = boxes.filter(
+        F.col("purchase").isNotNull() & F.col("customer").isNotNull() & F.col("charge_date").isNotNull()
+    ).withColumn("day", F.to_date(F.col("charge_date").cast("string"), "yyyyMMdd"))
+    end = bought.select(F.max("day")).scalar()
+    return bought.groupBy("customer").agg(
+        F.datediff(end, F.max("day")).alias("recency_days"),
+        F.count(F.lit(1)).alias("bought_boxes"),
+        F.sum("total_items").alias("stems"),
+    )

@@ -251,3 +251,13 @@ def top_rules(rules: DataFrame, n: int = 10, keys: tuple[str, ...] = ("segment",
         .filter(F.col("rank") <= n)
         .select(*keys, "rank", "antecedent", "consequent", "confidence", "lift")
     )
+
+
+def sort_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Itemsets in report order: most frequent first, ties by the label arrays."""
+    return itemsets.orderBy(F.col("freq").desc(), F.col("items"))
+
+
+def sort_rules(rules: DataFrame) -> DataFrame:
+    """Rules in report order: confidence ascending, ties by antecedent then consequent."""
+    return rules.orderBy(F.col("confidence"), F.col("antecedent"), F.col("consequent"))

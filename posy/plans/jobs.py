@@ -159,6 +159,16 @@ def merge_basket_lines(lines: DataFrame, t: Tables, path: str) -> None:
     merge_stored(updated, path, ["purchase"])
 
 
+def monthly_label_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per charge month and label: baskets holding the label and their share of that month's baskets."""
+    return B.monthly_label_share(purchased(spark, root))
+
+
+def customer_recency(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: days from its last bought box to the latest charge date, bought boxes and stems."""
+    return X.customer_recency(_t(spark, root).boxes())
+
+
 # --- mining and scoring over all baskets ---------------------------------
 
 def _global_rules(spark, root, min_labels, min_support, min_confidence):
@@ -184,8 +194,8 @@ def write_rules(spark: SparkSession, root: str, out: str, min_labels: int = B.MI
     """Write the itemset table to ``out/itemsets`` and the rule table to ``out/rules``."""
     _, itemsets, rules = _global_rules(spark, root, min_labels, min_support, min_confidence)
     itemsets = cut_lineage(itemsets)
-    itemsets.write.mode("overwrite").parquet(f"{out}/itemsets")
-    rules.write.mode("overwrite").parquet(f"{out}/rules")
+    M.sort_itemsets(itemsets).write.mode("overwrite").parquet(f"{out}/itemsets")
+    M.sort_rules(rules).write.mode("overwrite").parquet(f"{out}/rules")
 
 
 def basket_predictions(spark: SparkSession, root: str, min_labels: int = B.MIN_LABELS_ALL,
@@ -520,7 +530,7 @@ def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "word-count")
     W.run_to_end(W.start_batch_word_count(
         W.message_stream(spark, _messages_path(root)), f"{base}/out", f"{base}/checkpoint"))
-    return W.read_batches(spark, f"{base}/out").select("batch_id", "word", "count")
+    return W.read_batches(spark, f"{base}/out").select(F.col("batch_id").cast("bigint"), "word", "count")
 
 
 def stream_message_dedup(spark: SparkSession, root: str) -> DataFrame:
