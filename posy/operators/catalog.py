@@ -51,8 +51,14 @@ def suggestions_with_substitutes(varieties: DataFrame, replacement: DataFrame, l
     ``labels`` holds (key, label). A key is never both suggested and a
     substitute for the same ``key`` value.
     """
-    suggested = labels_to_varieties(varieties, labels, (key,)).select(key, "variety_id").distinct()
-    subs = replacements(replacement, suggested, (key,))
+    # Labels are de-duplicated first and a variety bears one label, so the
+    # (key, variety) pairs are already unique. They are used three times
+    # (output, one hop, exclusion) and stored once.
+    suggested = cut_lineage(labels_to_varieties(varieties, labels, (key,)).select(key, "variety_id"))
+    hop = suggested.join(substitute_edges(replacement), "variety_id").select(key, "substitute")
+    subs = hop.join(
+        suggested.select(key, F.col("variety_id").alias("substitute")), [key, "substitute"], "left_anti"
+    ).distinct()
     return suggested.withColumn("kind", F.lit("suggested")).unionByName(
         subs.select(key, F.col("substitute").alias("variety_id"), F.lit("substitute").alias("kind"))
     )

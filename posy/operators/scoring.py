@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from posy.sources.store import cut_lineage
+
 
 def fired_rules(
     carts: DataFrame,
@@ -114,7 +116,7 @@ def merged_predictions(subsets: DataFrame, rules: DataFrame, key: str = "custome
     item_size, then the smallest numeric subset_id, is kept.
     """
     n_models = rules.select(F.countDistinct(model_key)).scalar()
-    pred = predict(subsets, rules, (key, "subset_id"), (model_key,))
+    pred = cut_lineage(predict(subsets, rules, (key, "subset_id"), (model_key,)))
     nonempty = pred.select(key, "subset_id", "prediction")
     models_with_prediction = pred.groupBy(key, "subset_id").agg(F.count(F.lit(1)).alias("m"))
     empty = (

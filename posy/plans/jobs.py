@@ -172,14 +172,14 @@ def customer_recency(spark: SparkSession, root: str) -> DataFrame:
 # --- mining and scoring over all baskets ---------------------------------
 
 def _global_rules(spark, root, min_labels, min_support, min_confidence):
-    b = B.baskets(purchased(spark, root), min_labels).select("purchase", "items").persist()
+    b = cut_lineage(B.baskets(purchased(spark, root), min_labels).select("purchase", "items"))
     itemsets, rules = M.mine_rules(b, min_support, min_confidence)
     return b, itemsets, rules
 
 
 def frequent_itemsets(spark: SparkSession, root: str, min_labels: int = B.MIN_LABELS_ALL,
                       min_support: float = M.MIN_SUPPORT_ALL) -> DataFrame:
-    b = B.baskets(purchased(spark, root), min_labels).select("items").persist()
+    b = cut_lineage(B.baskets(purchased(spark, root), min_labels).select("items"))
     return M.frequent_itemsets(b, min_support)
 
 
@@ -227,7 +227,7 @@ def cart_subsets(spark: SparkSession, root: str) -> DataFrame:
 
 def group_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rules over all customers' baskets at the per-group thresholds (more than 4 labels, 0.02, 0.3)."""
-    b = B.baskets(purchased(spark, root), B.MIN_LABELS_GROUP).select("purchase", "items").persist()
+    b = cut_lineage(B.baskets(purchased(spark, root), B.MIN_LABELS_GROUP).select("purchase", "items"))
     return cut_lineage(M.mine_rules(b, M.MIN_SUPPORT_GROUP, M.MIN_CONFIDENCE_GROUP)[1])
 
 
@@ -273,7 +273,7 @@ def purchase_incidence_by_variety(spark: SparkSession, root: str, cutoff: int =
 
 def _vectors(spark, root, cutoff, by_variety=False, limit=X.ACTIVE_LIMIT):
     t = _t(spark, root)
-    inc = X.purchase_incidence(t.lines(), t.box_records(), cutoff, by_variety).persist()
+    inc = cut_lineage(X.purchase_incidence(t.lines(), t.box_records(), cutoff, by_variety))
     vocab = X.vocabulary(inc)
     return X.purchase_vectors(inc, limit, vocab), vocab
 
@@ -300,13 +300,13 @@ def write_purchase_vectors(spark: SparkSession, root: str, out: str, cutoff: int
 def kmeans_segments(spark: SparkSession, root: str, k: int = G.DEFAULT_K, seed: int = G.DEFAULT_SEED,
                     cutoff: int = CLUSTER_CUTOFF) -> DataFrame:
     vectors, _ = _vectors(spark, root, cutoff)
-    return G.kmeans(vectors.persist(), k, seed)[0].select("customer", "segment")
+    return G.kmeans(cut_lineage(vectors), k, seed)[0].select("customer", "segment")
 
 
 def kmeans_segments_by_variety(spark: SparkSession, root: str, k: int = G.DEFAULT_K, seed: int = G.DEFAULT_SEED,
                                cutoff: int = CLUSTER_CUTOFF) -> DataFrame:
     vectors, _ = _vectors(spark, root, cutoff, by_variety=True)
-    return G.kmeans(vectors.persist(), k, seed)[0].select("customer", "segment")
+    return G.kmeans(cut_lineage(vectors), k, seed)[0].select("customer", "segment")
 
 
 def write_kmeans_segments(spark: SparkSession, root: str, out: str, k: int = G.DEFAULT_K) -> None:
@@ -316,13 +316,13 @@ def write_kmeans_segments(spark: SparkSession, root: str, out: str, k: int = G.D
 def bisecting_segments(spark: SparkSession, root: str, k: int = G.DEFAULT_K, seed: int = G.DEFAULT_SEED,
                        cutoff: int = CLUSTER_CUTOFF) -> DataFrame:
     vectors, _ = _vectors(spark, root, cutoff)
-    return G.bisecting_kmeans(vectors.persist(), k, seed)[0].select("customer", "segment")
+    return G.bisecting_kmeans(cut_lineage(vectors), k, seed)[0].select("customer", "segment")
 
 
 def gmm_segments(spark: SparkSession, root: str, k: int = 2, seed: int = G.DEFAULT_SEED,
                  cutoff: int = CLUSTER_CUTOFF) -> DataFrame:
     vectors, _ = _vectors(spark, root, cutoff)
-    return G.gaussian_mixture(vectors.persist(), k, seed)[0].select("customer", "segment", "probability")
+    return G.gaussian_mixture(cut_lineage(vectors), k, seed)[0].select("customer", "segment", "probability")
 
 
 def purchase_pca_projection(spark: SparkSession, root: str, cutoff: int = CLUSTER_CUTOFF) -> DataFrame:
@@ -339,17 +339,16 @@ def balanced_assignment(spark: SparkSession, root: str, k: int = G.DEFAULT_K, se
     Returns the winner's (customer, segment) table, checkpointed, and its name.
     """
     vectors, _ = _vectors(spark, root, cutoff)
-    vectors = vectors.persist()
+    vectors = cut_lineage(vectors)
     if vectors.isEmpty():
         raise ValueError("no active customers to segment")
     bis, bis_model = G.bisecting_kmeans(vectors, k, seed)
-    bis = bis.select("customer", "segment").persist()
+    bis = cut_lineage(bis.select("customer", "segment"))
     km, _ = G.kmeans(vectors, len(bis_model.clusterCenters()), seed)
-    km = km.select("customer", "segment").persist()
+    km = cut_lineage(km.select("customer", "segment"))
     fits = [("bisecting_kmeans", bis, G.balance_score(bis)), ("kmeans", km, G.balance_score(km))]
     ranked = sorted(enumerate(fits), key=lambda f: (f[1][2] is None, f[1][2] or 0.0, f[0]))
     name, winner, _ = ranked[0][1]
-    vectors.unpersist()
     return winner, name
 
 
@@ -393,13 +392,13 @@ def profile_zscores(spark: SparkSession, root: str, special: str | None = None)
 
 def pca_projection(spark: SparkSession, root: str, special: str | None = None) -> DataFrame:
     z = G.array_features(profile_zscores(spark, root, special).filter(F.col("features").isNotNull()))
-    return G.pca_projection(z.persist())
+    return G.pca_projection(cut_lineage(z))
 
 
 def special_box_segments(spark: SparkSession, root: str, special: str | None = None,
                          k: int = 3, seed: int = 1) -> DataFrame:
     """Profile every buyer of the kind, standardize, cluster into k groups, project on two axes."""
-    z = G.array_features(profile_zscores(spark, root, special).filter(F.col("features").isNotNull())).persist()
+    z = cut_lineage(G.array_features(profile_zscores(spark, root, special).filter(F.col("features").isNotNull())))
     if z.isEmpty():
         return z.select("customer", F.lit(0).alias("segment"), F.lit(0.0).alias("pc1"),
                         F.lit(0.0).alias("pc2")).filter(F.lit(False))
@@ -422,7 +421,7 @@ def segment_rules_for(purchased_lines_df: DataFrame, assignment: DataFrame,
                       min_support: float = M.MIN_SUPPORT_GROUP,
                       min_confidence: float = M.MIN_CONFIDENCE_GROUP) -> DataFrame:
     """One rule table with a segment column, all segments mined in one level-wise pass."""
-    sb = B.segment_baskets(purchased_lines_df, assignment).select("segment", "purchase", "items").persist()
+    sb = cut_lineage(B.segment_baskets(purchased_lines_df, assignment).select("segment", "purchase", "items"))
     rules = M.mine_rules(sb, min_support, min_confidence, keys=("segment",))[1]
     return cut_lineage(rules)
 
@@ -555,7 +554,7 @@ def stream_window_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, root: str, share: float = 0.001) -> DataFrame:
-    w = W.words(W.unique_messages(_t(spark, root).messages())).select("word").persist()
+    w = cut_lineage(W.words(W.unique_messages(_t(spark, root).messages())).select("word"))
     return K.heavy_hitters(w, share)
 
 

@@ -2,9 +2,9 @@
 
 Every table is read with an explicit schema (no inference), so a scan only
 touches the columns a job selects and filters reach the Parquet reader.
-Raw exports repeat records when export pages overlap; the ``*_once``
-readers drop those copies with one hash aggregate; where records are joined
-first, the copies are dropped after the join, reusing its partitioning.
+Raw exports repeat records when export pages overlap. ``Tables.boxes``
+drops those copies with one hash aggregate; where records are joined first,
+the copies are dropped once after the join, reusing its partitioning.
 """
 
 from __future__ import annotations
