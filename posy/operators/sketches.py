@@ -55,10 +55,17 @@ def heavy_hitters(words: DataFrame, share: float = 0.001, slack: float = 0.0005)
     return exact.filter(F.col("est") >= F.lit(share * n))
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per ``group`` (relative std. error ``rsd``)."""
+def approx_distinct_per_group(df: DataFrame, group: str, value: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct ``value`` per ``group`` from a mergeable HLL sketch (Apache DataSketches).
+
+    Small groups stay in the sketch's coupon-list mode, which is exact up to
+    hash collisions of 26-bit coupons, so a group of three is not reported as
+    two; large groups switch to 2^lg_k registers (about 0.8% relative
+    standard error at lg_k=14, at most 16 KiB per group). Sketches are built
+    map-side and merged, so a hot group is never gathered in one task.
+    """
     return df.filter(F.col(value).isNotNull()).groupBy(group).agg(
-        F.approx_count_distinct(value, rsd=rsd).alias("est")
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias("est")
     )
 
 
