@@ -107,15 +107,21 @@ def box_kind_profile(boxes: DataFrame, kinds: DataFrame | None = None) -> DataFr
     )
 
 
-def special_box_profile(boxes: DataFrame, special: str) -> DataFrame:
+def special_box_profile(boxes: DataFrame, special: str, first_boxes: int | None = None) -> DataFrame:
     """Per customer: mean stems, mean fill and number of bought boxes of kind ``special``.
 
-    Every matching box counts. The filter on the kind reaches the Parquet scan.
+    Every matching box counts by default. ``first_boxes`` profiles only the
+    first n matching boxes by box key, a deterministic sample for quick looks
+    (a global top-n: each task keeps n rows). The filter on the kind reaches
+    the Parquet scan.
     """
+    matching = boxes.filter(
+        F.col("purchase").isNotNull() & F.col("customer").isNotNull() & (F.col("variety") == F.lit(special))
+    )
+    if first_boxes is not None:
+        matching = matching.orderBy("box_id").limit(first_boxes)
     return (
-        boxes.filter(
-            F.col("purchase").isNotNull() & F.col("customer").isNotNull() & (F.col("variety") == F.lit(special))
-        )
+        matching
         .groupBy("customer")
         .agg(
             F.avg("total_items").alias("total_items"),

@@ -126,8 +126,11 @@ def customer_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
     return B.customer_purchase_summary(_t(spark, root).boxes(), purchased(spark, root))
 
 
-def incremental_baskets(spark: SparkSession, root: str, split: str = "2025-01-01 00:00:00") -> DataFrame:
-    """Build the basket table from lines created before ``split``, then merge the later lines in."""
+def incremental_baskets(spark: SparkSession, root: str, split: str = "2025-01-01T00:00:00Z") -> DataFrame:
+    """Build the basket table from lines created before ``split``, then merge the later lines in.
+
+    ``split`` is an ISO-8601 instant; with its zone given it does not depend on the session time zone.
+    """
     path = work_dir(spark, "baskets")
     t = _t(spark, root)
     before = F.col("created_at") < F.lit(split).cast("timestamp")

@@ -42,7 +42,7 @@ def test_box_changes_latest_wins_in_any_order(spark):
     assert direct == {"b1": "p1", "b2": "p"}
 
 
-@pytest.mark.parametrize("split", ["2023-01-01 00:00:00", "2025-01-01 00:00:00", "2030-01-01 00:00:00"])
+@pytest.mark.parametrize("split", ["2023-01-01T00:00:00Z", "2025-01-01T00:00:00Z", "2030-01-01T00:00:00Z"])
 def test_incremental_baskets_equal_rebuild(spark, data_dir, split):
     from posy.operators import baskets as B
     from posy.operators import lines as Ln
