@@ -10,12 +10,9 @@ import pytest
 
 from posy.plans import jobs
 
-SF = "sf0.01"
-
-
-@pytest.fixture(scope="module")
-def root(data_dir):
-    return f"{data_dir}/{SF}"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_dir):
+    return f"{data_dir}/{request.param}"
 
 
 def converged(points: np.ndarray, seg: np.ndarray) -> bool:
