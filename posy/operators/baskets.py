@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from posy.functions.labels import item_label, sorted_set
 
-# The reference's basket-size thresholds: more than 6 labels when mining all
+# Default basket-size thresholds: more than 6 labels when mining all
 # baskets, more than 4 inside one customer group.
 MIN_LABELS_ALL = 6
 MIN_LABELS_GROUP = 4

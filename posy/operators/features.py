@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The reference's activity threshold: more than this many distinct products.
+# Activity threshold: a customer is clustered with more than this many distinct products.
 ACTIVE_LIMIT = 3
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from posy.sources.store import cut_lineage
 
-# The reference's thresholds: over all baskets, and inside one customer group.
+# Default thresholds: over all baskets, and inside one customer group.
 MIN_SUPPORT_ALL, MIN_CONFIDENCE_ALL = 0.1, 0.6
 MIN_SUPPORT_GROUP, MIN_CONFIDENCE_GROUP = 0.02, 0.3
 

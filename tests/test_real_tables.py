@@ -10,6 +10,7 @@ import pytest
 
 from posy.plans import jobs
 
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def root(request, data_dir):
     return f"{data_dir}/{request.param}"
