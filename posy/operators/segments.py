@@ -9,10 +9,10 @@ accept any assignment, fitted or given.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,22 +123,46 @@ def balance_score(assignment: DataFrame) -> float | None:
     return None if row is None else row["balance"]
 
 
+def principal_axes(vectors: DataFrame, k: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """(eigenvalues, unit eigenvectors as columns) of the sample covariance, largest first.
+
+    The covariance comes from two distributed aggregates (MLlib's Pearson
+    correlation and the per-column sample variances); only the d x d matrix,
+    d being the vocabulary size, reaches the driver, where NumPy's symmetric
+    eigensolver decomposes it. Each axis' sign is fixed so that its largest
+    component is positive.
+    """
+    corr = Correlation.corr(vectors, "features").first()[0].toArray()
+    var = vectors.select(Summarizer.variance(F.col("features")).alias("v")).first()["v"].toArray()
+    sd = np.sqrt(np.maximum(var, 0.0))
+    # Columns without variance have an undefined correlation but zero covariance.
+    cov = np.nan_to_num(corr, nan=0.0) * np.outer(sd, sd)
+    np.fill_diagonal(cov, var)
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1][:k]
+    axes = vecs[:, order]
+    signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(axes.shape[1])])
+    return vals[order], axes * np.where(signs == 0, 1.0, signs)
+
+
+def _dot(values: F.Column, axis: np.ndarray) -> F.Column:
+    weights = F.array(*[F.lit(float(w)) for w in axis])
+    return F.aggregate(F.zip_with(values, weights, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+
+
 def pca_projection(vectors: DataFrame, key: str = "customer") -> DataFrame:
     """(key, pc1, pc2): uncentred projections on the two leading principal axes.
 
-    MLlib computes the sample covariance with one distributed aggregate of the
-    Gramian and projects without centring. Fewer than two rows give no rows.
+    Fewer than two rows give no rows. The projection is a dot product
+    evaluated in the JVM for every row.
     """
-    # MLlib's covariance of sparse vectors can fail to converge in the SVD; the
-    # dimension is the product vocabulary, so dense rows are cheap.
-    rows = vectors.filter(F.col("features").isNotNull()).withColumn(
-        "features", array_to_vector(vector_to_array("features"))
-    )
+    rows = vectors.filter(F.col("features").isNotNull())
     if rows.limit(2).count() < 2:
         return rows.select(key, F.lit(0.0).alias("pc1"), F.lit(0.0).alias("pc2")).filter(F.lit(False))
-    model = PCA(k=2, inputCol="features", outputCol="pca").fit(rows)
-    out = model.transform(rows).select(key, vector_to_array("pca").alias("p"))
-    return out.select(key, F.col("p")[0].alias("pc1"), F.col("p")[1].alias("pc2"))
+    _, axes = principal_axes(rows, 2)
+    values = vector_to_array("features")
+    pc2 = _dot(values, axes[:, 1]) if axes.shape[1] > 1 else F.lit(0.0)
+    return rows.select(key, _dot(values, axes[:, 0]).alias("pc1"), pc2.alias("pc2"))
 
 
 def array_features(df: DataFrame) -> DataFrame:

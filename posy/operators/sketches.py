@@ -12,20 +12,24 @@ from posy.operators.mining import frequent_itemsets
 from posy.sources.store import cut_lineage
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Mergeable Misra-Gries summary of one partition's words with at most ``capacity`` counters.
+def _misra_gries(capacity: int):
+    """Per-partition Misra-Gries summarizer with at most ``capacity`` counters.
 
     Counts are taken per Arrow batch with vectorized ``value_counts``; after
     each merge every counter is lowered by the (capacity+1)-th largest, which
     keeps memory bounded and undercounts any word by at most n / (capacity+1).
+    The function is a closure, so it travels to the executors by value.
     """
-    summary = pd.Series(dtype="int64")
-    for pdf in batches:
-        summary = summary.add(pdf["word"].value_counts(dropna=False), fill_value=0)
-        if len(summary) > capacity:
-            cut = summary.nlargest(capacity + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    yield pd.DataFrame({"word": summary.index.astype(object), "est": summary.values.astype("int64")})
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for pdf in batches:
+            summary = summary.add(pdf["word"].value_counts(dropna=False), fill_value=0)
+            if len(summary) > capacity:
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame({"word": summary.index.astype(object), "est": summary.values.astype("int64")})
+
+    return summarize
 
 
 def heavy_hitters(words: DataFrame, share: float = 0.001, slack: float = 0.0005) -> DataFrame:
@@ -40,7 +44,7 @@ def heavy_hitters(words: DataFrame, share: float = 0.001, slack: float = 0.0005)
     """
     capacity = int(2 / slack) + 1
     n = words.select(F.count(F.lit(1))).first()[0]
-    local = words.select("word").mapInPandas(lambda it: _misra_gries(it, capacity), "word string, est long")
+    local = words.select("word").mapInPandas(_misra_gries(capacity), "word string, est long")
     merged = local.groupBy("word").agg(F.sum("est").alias("est"))
     ranked = merged.orderBy(F.col("est").desc()).limit(capacity + 1).collect()
     cut = ranked[capacity]["est"] if len(ranked) > capacity else 0
