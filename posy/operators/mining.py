@@ -8,9 +8,8 @@ Two miners produce the same itemsets:
   e.g. a customer segment), each against its own support threshold. Level k
   keeps, for every basket, the frequent (k-1)-sets it contains and extends
   each with a larger frequent label of the same basket; counts use partial
-  aggregation; level tables are cached and written to the checkpoint folder
-  every few levels, so lineage, and the work a lost executor repeats, stays
-  a few levels deep.
+  aggregation; every level's table is written to the checkpoint folder, so
+  lineage, and the work a lost executor repeats, stays one level deep.
 
 Rules are derived from the itemsets with two joins, identically for both
 miners: ``confidence = freq(A + c) / freq(A)``, ``lift = confidence /
@@ -19,7 +18,6 @@ miners: ``confidence = freq(A + c) / freq(A)``, ``lift = confidence /
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,19 +102,10 @@ def _with_population(df: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, l
     return df.withColumn(_POP, F.lit(0)), [_POP]
 
 
-# Level tables are cached between levels and written to the checkpoint folder
-# every few levels, which bounds lineage (and recomputation after a lost
-# executor) to at most this many levels.
-CHECKPOINT_EVERY = 3
-
-
 def _materialize(df: DataFrame, level: int) -> tuple[DataFrame, int]:
-    """Cache ``df`` (checkpointing it every few levels) and return it with its row count."""
-    if level % CHECKPOINT_EVERY == 0:
-        df = cut_lineage(df)
-    else:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df, df.count()
+    """Store one level's table (see :func:`cut_lineage`) and return it with its row count."""
+    stored = cut_lineage(df)
+    return stored, stored.count()
 
 
 def _levelwise_itemsets(basket_items: DataFrame, min_support: float, keys: tuple[str, ...],
@@ -148,7 +137,6 @@ def _levelwise_itemsets(basket_items: DataFrame, min_support: float, keys: tuple
         .filter(F.col("last") < F.size("items") - 1),
         0,
     )
-    cached = [rows]
     depth = 1
     while n_rows > 0:
         depth += 1
@@ -167,7 +155,6 @@ def _levelwise_itemsets(basket_items: DataFrame, min_support: float, keys: tuple
             .select(*k, "itemset", "freq"),
             depth,
         )
-        cached.append(level)
         if n_level == 0:
             break
         levels.append(level.select(*k, F.col("itemset").alias("items"), "freq"))
@@ -180,16 +167,12 @@ def _levelwise_itemsets(basket_items: DataFrame, min_support: float, keys: tuple
             .filter(F.col("last") < F.size("items") - 1),
             depth,
         )
-        cached.append(rows)
 
     out = levels[0]
     for level in levels[1:]:
         out = out.unionByName(level)
-    # The union is stored once so the cached levels can be released.
-    out = cut_lineage(out.drop(_POP) if not keys else out)
-    for df in cached:
-        df.unpersist()
-    return out
+    # Stored once, so readers see one table in file-sized splits.
+    return cut_lineage(out.drop(_POP) if not keys else out)
 
 
 def association_rules(

@@ -83,17 +83,16 @@ def merge_stored(updates: DataFrame, path: str, keys: list[str], buckets: int =
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """``df`` written to the checkpoint folder and read back, computed once.
-
-    An eager checkpoint runs one job to materialize the rows and another to
-    write them; caching first lets the write read the cached rows instead of
-    recomputing the plan. The cache is dropped once the files exist, so a
-    lost executor later re-reads the checkpoint files, not the lineage.
+    """``df`` written as Parquet under the checkpoint folder and read back.
+
+    The plan runs once; the result no longer carries its lineage, survives
+    the loss of any executor (the files are on shared storage), and is read
+    back in file-sized splits, so adaptive execution's coalescing of small
+    shuffle partitions carries over. Caching would instead freeze the
+    plan's shuffle partitioning, and an eager ``checkpoint()`` without a
+    cache computes the plan twice.
     """
-    from pyspark import StorageLevel
-
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    spark = df.sparkSession
+    path = work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
