@@ -5,6 +5,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import math
+from collections import Counter
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -71,7 +72,7 @@ def diff(spark_df: DataFrame, con, sql: str, limit: int = 5) -> str | None:
     """None when both give the same multiset of rows, else a short description."""
     columns, got = spark_rows(spark_df)
     want = duck_rows(con, sql, columns)
-    if sorted(got, key=_key) == sorted(want, key=_key):
+    if Counter(got) == Counter(want):
         return None
     gs, ws = set(got), set(want)
     extra = sorted(gs - ws, key=_key)[:limit]
