@@ -1,0 +1 @@
+"""Structured Streaming jobs over the shop's message topic."""
