@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posy.llm import decontamination, exact_dedup, mixing
+from posy.llm import decontamination, exact_dedup, mixing, near_duplicates, quality
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -40,3 +40,15 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(matches["items"], ","), 256).alias("items_sha256"),
         decontamination.is_contaminated(matches).alias("contaminated"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its group of documents that share 90% of their three-word shingles, directly or over others."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicate_groups(documents, shingle_words=3, similarity=0.9)
+
+
+def quality_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how much its form resembles that of documents labelled as good, and whether it is drawn."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    return quality.resample(documents, _table(spark, root, "labels")).drop("text")

@@ -1,6 +1,6 @@
 """Words of whole Arrow text columns as 64-bit hashes, computed with NumPy over the raw UTF-8 bytes.
 
-A word is a maximal run of bytes of a given class, A-Z lower-cased. Both
+A word is a maximal run of bytes of a given class. Both
 classes below are closed under UTF-8: every byte of a non-ASCII character is
 a word byte. Equal words have equal hashes; with 64 bits, two different words
 share one with a chance of about 5e-20 per pair.
@@ -32,13 +32,24 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@cache
 def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    values[65:91] = values[97:123]  # A-Z count as a-z
+    return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+
+
+def _folded(*ranges: tuple[int, int, int]) -> np.ndarray:
+    """Byte values in which each range (first, last, as) counts as one byte or, from ``as`` on, as another range."""
+    values = _byte_values()
+    for first, last, as_byte in ranges:
+        values[first : last + 1] = values[as_byte : as_byte + last + 1 - first] if as_byte > last else values[as_byte]
     return values
 
 
+#: How words compare: A-Z as a-z.
+CASELESS = _folded((65, 90, 97))
+#: Only their form counts: small and non-ASCII letters, capitals and digits are one byte each.
+FORM = _folded((98, 122, 97), (128, 255, 97), (66, 90, 65), (49, 57, 48))
+
+
 @cache
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of an odd base and of its inverse, modulo 2**64."""
@@ -51,7 +62,9 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def _hash_slice(data: np.ndarray, breaks: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_slice(
+    data: np.ndarray, breaks: np.ndarray, word_bytes: np.ndarray, byte_values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """(start, hash) of each word in ``data``; no word spans a position in ``breaks``."""
     inside = word_bytes[data]
     before = np.concatenate(([False], inside[:-1]))
@@ -63,7 +76,7 @@ def _hash_slice(data: np.ndarray, breaks: np.ndarray, word_bytes: np.ndarray) ->
     while n < len(data):
         n *= 2
     up, down = _powers(n)
-    values = np.where(inside, _byte_values()[data], np.uint64(0))
+    values = np.where(inside, byte_values[data], np.uint64(0))
     values *= up[: len(data)]
     return starts, mix(np.add.reduceat(values, starts) * down[starts])
 
@@ -83,7 +96,9 @@ def _slices(data: np.ndarray, ends: np.ndarray, word_bytes: np.ndarray) -> Itera
         at = stop
 
 
-def word_hashes(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: pa.Array, word_bytes: np.ndarray, byte_values: np.ndarray = CASELESS
+) -> tuple[np.ndarray, np.ndarray]:
     """(words per text, hashes of all words in order); a null text has no words."""
     texts = texts.fill_null("").cast(pa.large_string())
     _, offsets, content = texts.buffers()
@@ -95,7 +110,7 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np
     counts, hashes = np.zeros(len(texts), np.int64), []
     for at, stop in _slices(data, bounds[1:], word_bytes):
         lo, hi = np.searchsorted(bounds, [at, stop])
-        starts, found = _hash_slice(data[at:stop], bounds[lo:hi] - at, word_bytes)
+        starts, found = _hash_slice(data[at:stop], bounds[lo:hi] - at, word_bytes, byte_values)
         rows = np.searchsorted(bounds, starts + at, side="right") - 1
         first = rows[0] if len(rows) else 0
         found_per_row = np.bincount(rows - first)
