@@ -98,7 +98,7 @@ def replacement_pairs(replacement: DataFrame, varieties: DataFrame) -> tuple[Dat
     return pairs, quarantine
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) with component = the smallest node of its connected component.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
@@ -106,7 +106,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     O(log n) rounds. Each step is a min-aggregate and a join on the node, so
     a node with very many neighbours is combined map-side and never
     collected into one task. Every round's edges go to the checkpoint
-    folder, keeping lineage one round deep.
+    folder, keeping lineage one round deep. Rounds end when the edges stay
+    the same, told by their number and two sums of their hashes.
     """
     e = (
         edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
@@ -115,14 +116,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         .distinct()
     )
     e = cut_lineage(e)
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = not nxt.exceptAll(e).isEmpty() or not e.exceptAll(nxt).isEmpty()
-        e = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    before, now = None, _fingerprint(e)
+    while now != before:
+        e = cut_lineage(_small_star(_large_star(e)))
+        before, now = now, _fingerprint(e)
     # Converged edges form stars: every node points at its component's minimum.
     return (
         e.select(F.col("v").alias("node"), F.col("u").alias("component"))
@@ -131,6 +128,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
+def _fingerprint(e: DataFrame) -> tuple:
+    return tuple(
+        e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v").cast("long"))).first()
+    )
+
+
 def _both_ways(e: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
