@@ -8,7 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posy.llm import decontamination, exact_dedup, mixing, near_duplicates, quality
+from posy.llm import (
+    chat_format, decontamination, exact_dedup, html_text, mixing, near_duplicates, quality, toxicity, url_filter,
+)
+
+#: Hosts and paths to allow or block.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+#: Probability from which a document counts as toxic.
+TOXIC_FROM = 0.3
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,3 +65,30 @@ def quality_sample(spark: SparkSession, root: str) -> DataFrame:
     """Per document: how much its form resembles that of documents labelled as good, and whether it is drawn."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
     return quality.resample(documents, _table(spark, root, "labels")).drop("text")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: whether its URL is allowed, and the rule that says so."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(_table(spark, root, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: its main text and the number of its characters."""
+    pages = html_text.extract_main_text(_table(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def chat_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per turn of each conversation: its role after repair and its piece of the training text."""
+    return chat_format.format_conversations(_table(spark, root, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: probability of being toxic. A quarter of the ids is held out from learning."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    lexicon = toxicity.fit_lexicon(documents, _table(spark, root, "labels").filter(~held_out))
+    return toxicity.toxicity(documents, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )

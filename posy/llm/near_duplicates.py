@@ -202,17 +202,45 @@ def _linker(size: int, similarity: Fraction):
     return link
 
 
+def _link_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from the first set of each signature to all others in a task's sorted rows.
+
+    The task's first and last rows come with their signature, since the rows of a signature may go on in other tasks.
+    """
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        signature, sets = batch["signature"].to_numpy(), batch["set_a"].to_numpy()
+        begins = np.append(True, signature[1:] != signature[:-1])
+        first = sets[np.maximum.accumulate(np.where(begins, np.arange(len(sets)), 0))]
+        if last is None:
+            yield pa.RecordBatch.from_pydict({"signature": signature[:1], "src": sets[:1], "dst": sets[:1]})
+        elif last[0] == signature[0]:
+            first[signature == last[0]] = last[1]
+        last = signature[-1], first[-1]
+        linked = first != sets
+        nothing = pa.nulls(int(linked.sum()), pa.int64())
+        yield pa.RecordBatch.from_pydict({"signature": nothing, "src": first[linked], "dst": sets[linked]})
+    if last is not None:
+        yield pa.RecordBatch.from_pydict({"signature": [last[0]], "src": [last[1]], "dst": [last[1]]})
+
+
 def _candidate_groups(documents: DataFrame, text: str, size: int, similarity: Fraction) -> DataFrame:
-    """(set_a, family): sets that share a signature, directly or over others, are in one family."""
-    signed = documents.select(_signer(size, similarity)(F.col(text)).alias("s")).select("s.*").filter(F.size("signatures") > 0)
-    signed = cut_lineage(signed.groupBy("set_a").agg(F.first("signatures").alias("signatures")))
-    members = signed.select("set_a", F.explode("signatures").alias("signature"))
-    shared = (
-        members.groupBy("signature").agg(F.min("set_a").alias("first"), F.max("set_a").alias("last"))
-        .filter(F.col("first") < F.col("last")).select("signature", "first")
+    """(set_a, family): sets that share a signature, directly or over others, are in one family.
+
+    Signatures are dealt out by range of signature and set, so one that very
+    many sets share is spread over several tasks.
+    """
+    signed = cut_lineage(documents.select(_signer(size, similarity)(F.col(text)).alias("s")).select("s.*").filter(F.size("signatures") > 0))
+    members = signed.select(F.explode("signatures").alias("signature"), "set_a")
+    links = cut_lineage(
+        members.repartitionByRange("signature", "set_a").sortWithinPartitions("signature", "set_a")
+        .mapInArrow(_link_sorted, "signature long, src long, dst long")
     )
-    edges = members.join(shared, "signature").filter(F.col("set_a") != F.col("first"))
-    edges = edges.select(F.col("first").alias("src"), F.col("set_a").alias("dst")).distinct()
+    ends = links.filter(F.col("signature").isNotNull()).select("signature", "dst")  # two rows a task
+    across = ends.join(ends.groupBy("signature").agg(F.min("dst").alias("src")), "signature").select("src", "dst")
+    edges = links.filter(F.col("signature").isNull()).select("src", "dst").unionByName(across)
     return connected_components(edges).select(F.col("node").alias("set_a"), F.col("component").alias("family"))
 
 
