@@ -28,10 +28,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Shingles and documents that are compared with each other in one task.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 18, 1 << 12
+#: Documents whose sketches are compared with each other in one task.
+BLOCK_SKETCHES = 1 << 15
 #: Up to so many rows of (id, group) are sent to the documents; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
-SKETCH = "n_shingles long, set_a long, set_b long"
+SKETCH = "n_shingles long, set_a long, set_b long, parity binary"
 
 
 class Bands:
@@ -128,6 +130,18 @@ def _set_hashes(row: np.ndarray, h: np.ndarray, n: int) -> tuple[np.ndarray, np.
     return tuple(mix(t[last] - t[first]).view(np.int64) for t in total)
 
 
+def _parities(row: np.ndarray, h: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Per set a field of bits, at least as many as shingles, that each shingle flips one of.
+
+    Sets that differ in k shingles differ in at most k bits. A field is folded to half its size by xor of its halves.
+    """
+    bits = 1 << np.ceil(np.log2(np.maximum(counts, 64))).astype(np.int64)
+    start = np.concatenate(([0], np.cumsum(bits)))
+    at = start[row] + (mix(h) & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    field = np.packbits(np.bincount(at, minlength=start[-1]).astype(np.uint8) & 1, bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer((start // 8).astype(np.int32)), pa.py_buffer(field)])
+
+
 def _sketcher(size: int):
     @F.arrow_udf(SKETCH)
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -138,15 +152,15 @@ def _sketcher(size: int):
                 counts = np.bincount(row, minlength=len(block))
                 a, b = _set_hashes(row, h, len(block))
                 out.append(pa.StructArray.from_arrays(
-                    [pa.array(counts, pa.int64()), pa.array(a, mask=counts == 0), pa.array(b, mask=counts == 0)],
-                    ["n_shingles", "set_a", "set_b"],
+                    [pa.array(counts, pa.int64()), pa.array(a, mask=counts == 0), pa.array(b, mask=counts == 0), _parities(row, h, counts)],
+                    ["n_shingles", "set_a", "set_b", "parity"],
                 ))
             yield pa.concat_arrays(out) if out else pa.array([], _ARROW_SKETCH)
 
     return sketch
 
 
-_ARROW_SKETCH = pa.struct({"n_shingles": pa.int64(), "set_a": pa.int64(), "set_b": pa.int64()})
+_ARROW_SKETCH = pa.struct({"n_shingles": pa.int64(), "set_a": pa.int64(), "set_b": pa.int64(), "parity": pa.binary()})
 _ARROW_SIGNED = pa.struct({"set_a": pa.int64(), "signatures": pa.list_(pa.int64())})
 
 
@@ -168,6 +182,41 @@ def _signer(size: int, similarity: Fraction):
     return sign
 
 
+def _join(root: np.ndarray, members: np.ndarray) -> None:
+    """Give the clusters of all members the smallest of their roots."""
+    found = np.unique(root[members])
+    if len(found) > 1:
+        root[np.isin(root, found)] = found[0]
+
+
+def _refiner(similarity: Fraction):
+    """Join sets of a family whose sizes and parities do not rule out that they are similar."""
+    share = (1 - similarity) / (1 + similarity)
+
+    def refine(table: pa.Table) -> pa.Table:
+        table = table.sort_by("n")
+        n, root = table["n"].to_numpy(), np.arange(table.num_rows)
+        parities = [np.frombuffer(p, np.uint64) for p in table["parity"].to_pylist()]
+        width = np.array([len(p) for p in parities])
+        fields = {int(w): np.stack([parities[i] for i in np.flatnonzero(width == w)]) for w in np.unique(width)}
+        first = {w: int(np.searchsorted(width, w)) for w in fields}  # sizes rise, and widths with them
+        for w, field in fields.items():
+            for wider in (w, 2 * w):
+                if wider not in fields:
+                    continue
+                others = fields[wider] if wider == w else fields[wider][:, :w] ^ fields[wider][:, w:]
+                sizes = n[first[wider] : first[wider] + len(others)]
+                top = np.searchsorted(sizes, (n[first[w] : first[w] + len(field)] * similarity.denominator) // similarity.numerator, side="right")
+                for k, own in enumerate(field):
+                    low, i = (k + 1 if wider == w else 0), first[w] + k
+                    differ = np.bitwise_count(others[low : top[k]] ^ own).sum(axis=1, dtype=np.int64)
+                    near = np.flatnonzero(differ * share.denominator <= share.numerator * (sizes[low : top[k]] + n[i]))
+                    _join(root, np.append(near + first[wider] + low, i))
+        return pa.table({"src": table["node"].take(pa.array(root)), "dst": table["node"]})
+
+    return refine
+
+
 def _linker(size: int, similarity: Fraction):
     """Compare all documents of a group: per document its links and a linked document that the whole cluster shares."""
 
@@ -194,9 +243,7 @@ def _linker(size: int, similarity: Fraction):
             if not one_block:
                 near &= block != block[i]
             links[i] = copies[near].sum()
-            found = np.unique(root[np.append(np.flatnonzero(near), i)])
-            if len(found) > 1:
-                root[np.isin(root, found)] = found[0]
+            _join(root, np.append(np.flatnonzero(near), i))
         return pa.table({"node": table["node"], "root": table["node"].take(pa.array(root)), "links": pa.array(links)})
 
     return link
@@ -244,6 +291,16 @@ def _candidate_groups(documents: DataFrame, text: str, size: int, similarity: Fr
     return connected_components(edges).select(F.col("node").alias("set_a"), F.col("component").alias("family"))
 
 
+def _in_blocks(families: DataFrame, blocks) -> DataFrame:
+    """``families`` with each row once for every pair of its family's blocks that holds its own block."""
+    counted = families.groupBy("family").agg(blocks.alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return (
+        families.join(counted, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", other)
+        .withColumns({"block_a": F.least("block", "other"), "block_b": F.greatest("block", "other")}).drop("other", "blocks")
+    )
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     *,
@@ -261,9 +318,10 @@ def near_duplicate_groups(
     smallest id reachable over links, its own included.
 
     Copies (equal sets) are merged first and count as links. Sets that share
-    signatures form families; only within a family are sets compared, all of
-    them, in blocks of bounded size: a family of many blocks is compared one
-    pair of blocks a task. Nothing else is compared and no pair is emitted.
+    signatures form families. Thin signatures also match by accident, so small
+    sketches split the families first, never parting similar sets. Within what
+    is left all sets are compared, in blocks of bounded size: a family of many
+    blocks is compared one pair of blocks a task. No pair is emitted.
 
     A text without words has no links. A row without an id has a null
     component and no links, and links nobody. Rows that repeat an id count as
@@ -275,26 +333,25 @@ def near_duplicate_groups(
     sketched = cut_lineage(docs.select("doc_id", _sketcher(shingle_words)(F.col("text")).alias("s")).select("doc_id", "s.*"))
     sets = cut_lineage(
         sketched.filter(F.col("doc_id").isNotNull() & F.col("set_a").isNotNull())
-        .groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n_docs"), F.first("n_shingles").alias("n"))
-    )
-    families = cut_lineage(
-        sets.join(_candidate_groups(known, "text", shingle_words, limit), "set_a").select("node", "n_docs", "n", "family")
+        .groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n_docs"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity"))
     )
-    blocks = families.groupBy("family").agg(
-        F.greatest(F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS)).alias("blocks")
+    node = dict(sets.dtypes)["node"]
+    loose = sets.join(_candidate_groups(known, "text", shingle_words, limit), "set_a").select("node", "n", "parity", "family")
+    edges = (
+        _in_blocks(cut_lineage(loose), F.ceil(F.count(F.lit(1)) / BLOCK_SKETCHES))
+        .groupBy("family", "block_a", "block_b").applyInArrow(_refiner(limit), f"src {node}, dst {node}")
     )
-    placed = families.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    refined = connected_components(edges).select("node", F.col("component").alias("family"))
+    families = cut_lineage(sets.select("node", "n_docs", "n").join(refined, "node"))
+    placed = _in_blocks(
+        families, F.greatest(F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS))
+    ).drop("n")
     if families.count() <= BROADCAST_ROWS:
         placed = F.broadcast(placed)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     compared = (
-        known.withColumnRenamed("doc_id", "node").join(placed, "node").withColumn("other", other)
-        .select(
-            "family", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"),
-            "block", "node", "n_docs", "text",
-        )
+        known.withColumnRenamed("doc_id", "node").join(placed, "node")
         .groupBy("family", "block_a", "block_b")
-        .applyInArrow(_linker(shingle_words, limit), f"node {dict(sets.dtypes)['node']}, root {dict(sets.dtypes)['node']}, links long")
+        .applyInArrow(_linker(shingle_words, limit), f"node {node}, root {node}, links long")
     )
     compared = cut_lineage(compared)
     clusters = connected_components(compared.select(F.col("node").alias("src"), F.col("root").alias("dst")))

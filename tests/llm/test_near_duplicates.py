@@ -51,6 +51,7 @@ def test_similar_sets_share_a_signature():
 @pytest.mark.parametrize(("size", "least", "block"), [(3, 0.9, 1 << 12), (5, 0.8, 7)])
 def test_groups_equal_all_pairs(spark, monkeypatch, size, least, block):
     monkeypatch.setattr(nd, "BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr(nd, "BLOCK_SKETCHES", 4 * block)
     rng = random.Random(size)
     texts = [None, "", " \n", "a", "A", "a b", "a b ", "x " * 5000]
     for length in (12, 30, 60, 200):
