@@ -102,7 +102,7 @@ def pair_cooccurrence(purchased: DataFrame, min_count: int = 2) -> DataFrame:
 
     A pair can only reach ``min_count`` when both labels do, so each basket is
     first cut down to its labels held by at least ``min_count`` baskets
-    (a broadcast semi-join on a table bounded by the label vocabulary);
+    (a semi-join);
     only the surviving pairs are emitted and counted with partial aggregation.
     """
     all_baskets = baskets(purchased, min_labels=-1).select("purchase", "items")
@@ -114,7 +114,7 @@ def pair_cooccurrence(purchased: DataFrame, min_count: int = 2) -> DataFrame:
     )
     kept = (
         all_baskets.select("purchase", F.explode("items").alias("label"))
-        .join(F.broadcast(singles.select("label")), "label", "left_semi")
+        .join(singles.select("label"), "label", "left_semi")
         .groupBy("purchase").agg(sorted_set("label").alias("items"))
         .filter(F.size("items") >= 2)
     )
@@ -130,7 +130,7 @@ def pair_cooccurrence(purchased: DataFrame, min_count: int = 2) -> DataFrame:
         .select(
             "label_a", "label_b", "baskets",
             (F.col("baskets") / n).alias("support"),
-            (F.col("baskets") * n / (F.col("freq_a") * F.col("freq_b"))).alias("lift"),
+            (F.col("baskets").cast("double") * n / (F.col("freq_a").cast("double") * F.col("freq_b"))).alias("lift"),
         )
     )
 

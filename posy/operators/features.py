@@ -46,13 +46,6 @@ def vocabulary(incidence: DataFrame) -> list[str]:
     return [r["product"] for r in rows]
 
 
-def vocabulary_table(incidence: DataFrame) -> DataFrame:
-    """The vocabulary with 0-based positions, as a table to store beside the features."""
-    vocab = vocabulary(incidence)
-    spark = incidence.sparkSession
-    return spark.createDataFrame(list(enumerate(vocab)), "position int, product string")
-
-
 def purchase_vectors(incidence: DataFrame, limit: int = ACTIVE_LIMIT, vocab: list[str] | None = None) -> DataFrame:
     """Active customers (more than ``limit`` products) with a binary ``features`` vector.
 
@@ -107,19 +100,14 @@ def box_kind_profile(boxes: DataFrame, kinds: DataFrame | None = None) -> DataFr
     )
 
 
-def special_box_profile(boxes: DataFrame, special: str, first_boxes: int | None = None) -> DataFrame:
+def special_box_profile(boxes: DataFrame, special: str) -> DataFrame:
     """Per customer: mean stems, mean fill and number of bought boxes of kind ``special``.
 
-    Every matching box counts by default. ``first_boxes`` profiles only the
-    first n matching boxes by box key, a deterministic sample for quick looks
-    (a global top-n: each task keeps n rows). The filter on the kind reaches
-    the Parquet scan.
+    The filter on the kind reaches the Parquet scan.
     """
     matching = boxes.filter(
         F.col("purchase").isNotNull() & F.col("customer").isNotNull() & (F.col("variety") == F.lit(special))
     )
-    if first_boxes is not None:
-        matching = matching.orderBy("box_id").limit(first_boxes)
     return (
         matching
         .groupBy("customer")
@@ -176,11 +164,6 @@ def profile_zscores(profile: DataFrame) -> DataFrame:
     )
 
 
-def assemble_vector(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
-    """MLlib vector column from numeric columns (rows with a null are skipped)."""
-    return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="skip").transform(df)
-
-
 def customer_recency(boxes: DataFrame) -> DataFrame:
     """Per customer with a bought, dated box: recency in days, bought boxes and stems.
 

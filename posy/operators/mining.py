@@ -28,22 +28,15 @@ from posy.sources.store import cut_lineage
 MIN_SUPPORT_ALL, MIN_CONFIDENCE_ALL = 0.1, 0.6
 MIN_SUPPORT_GROUP, MIN_CONFIDENCE_GROUP = 0.02, 0.3
 
-# Frequent-set tables at or below this many rows are broadcast when the
-# per-basket candidates are filtered; larger ones go through a shuffle join,
-# where adaptive execution splits any hot itemset.
-BROADCAST_ITEMSET_ROWS = 200_000
-
 
 def basket_counts(basket_items: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Number of baskets ``n`` per key (one row when there are no keys)."""
     return basket_items.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _min_count(min_support: float, min_count_floor: int | None = None) -> F.Column:
-    # ceil(min_support * N) in double precision, as MLlib computes it; an
-    # optional floor keeps tiny populations from accepting every subset.
-    need = F.ceil(F.lit(float(min_support)) * F.col("n").cast("double"))
-    return need if min_count_floor is None else F.greatest(need, F.lit(int(min_count_floor)))
+def _min_count(min_support: float) -> F.Column:
+    # ceil(min_support * N) in double precision, as MLlib computes it.
+    return F.ceil(F.lit(float(min_support)) * F.col("n").cast("double"))
 
 
 def frequent_itemsets(
@@ -51,35 +44,29 @@ def frequent_itemsets(
     min_support: float = MIN_SUPPORT_ALL,
     keys: tuple[str, ...] = (),
     method: str = "auto",
-    min_count_floor: int | None = None,
 ) -> DataFrame:
     """Every label set in at least ``ceil(min_support * N)`` baskets of its key.
 
     ``basket_items`` has ``keys`` and ``items`` (distinct labels). Output:
     ``keys``, ``items`` (sorted by code point), ``freq``. ``method`` is
     ``fpgrowth`` (no keys only), ``levelwise`` or ``auto`` (FP-growth
-    without keys, level-wise with keys). ``min_count_floor`` (off by
-    default) raises the count threshold of small populations, where a low
-    support would otherwise make every subset of every basket frequent.
+    without keys, level-wise with keys).
     """
     if method == "auto":
         method = "levelwise" if keys else "fpgrowth"
     if method == "fpgrowth":
         if keys:
             raise ValueError("fpgrowth mines one basket population; use method='levelwise' with keys")
-        return _fpgrowth_itemsets(basket_items, min_support, min_count_floor)
+        return _fpgrowth_itemsets(basket_items, min_support)
     if method == "levelwise":
-        return _levelwise_itemsets(basket_items, min_support, keys, min_count_floor)
+        return _levelwise_itemsets(basket_items, min_support, keys)
     raise ValueError(f"unknown mining method {method!r}")
 
 
-def _fpgrowth_itemsets(basket_items: DataFrame, min_support: float, min_count_floor: int | None = None) -> DataFrame:
+def _fpgrowth_itemsets(basket_items: DataFrame, min_support: float) -> DataFrame:
     data = basket_items.select("items")
     if data.isEmpty():
         return data.sparkSession.createDataFrame([], "items array<string>, freq bigint")
-    if min_count_floor is not None:
-        # Express the floor as a support: MLlib takes ceil(support * N).
-        min_support = max(min_support, min_count_floor / data.count())
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(data)
     # The model's itemsets are an uncached view of the mining run; store them
     # once so rule derivation does not mine again for every join.
@@ -108,12 +95,11 @@ def _materialize(df: DataFrame, level: int) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
-def _levelwise_itemsets(basket_items: DataFrame, min_support: float, keys: tuple[str, ...],
-                        min_count_floor: int | None = None) -> DataFrame:
+def _levelwise_itemsets(basket_items: DataFrame, min_support: float, keys: tuple[str, ...]) -> DataFrame:
     b, k = _with_population(basket_items.select(*keys, "items"), tuple(keys))
     # One row per population; bounded by the number of keys (segments).
     thresholds = cut_lineage(
-        basket_counts(b, tuple(k)).withColumn("min_count", _min_count(min_support, min_count_floor))
+        basket_counts(b, tuple(k)).withColumn("min_count", _min_count(min_support))
     )
 
     singles = cut_lineage(
@@ -159,8 +145,6 @@ def _levelwise_itemsets(basket_items: DataFrame, min_support: float, keys: tuple
             break
         levels.append(level.select(*k, F.col("itemset").alias("items"), "freq"))
         survivors = level.select(*k, "itemset")
-        if n_level <= BROADCAST_ITEMSET_ROWS:
-            survivors = F.broadcast(survivors)
         rows, n_rows = _materialize(
             cand.join(survivors, [*k, "itemset"], "left_semi")
             # Sets ending at the basket's last label cannot be extended.
@@ -222,10 +206,9 @@ def mine_rules(
     min_confidence: float,
     keys: tuple[str, ...] = (),
     method: str = "auto",
-    min_count_floor: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(itemsets, rules) of the baskets, per key when ``keys`` are given."""
-    itemsets = frequent_itemsets(basket_items, min_support, keys, method, min_count_floor)
+    itemsets = frequent_itemsets(basket_items, min_support, keys, method)
     rules = association_rules(itemsets, basket_counts(basket_items, keys), min_confidence, keys)
     return itemsets, rules
 

@@ -104,18 +104,21 @@ def rank_predictions(scored: DataFrame, key: str = "purchase", top: int = 10) ->
     )
 
 
-def merged_predictions(subsets: DataFrame, rules: DataFrame, key: str = "customer", model_key: str = "segment") -> DataFrame:
+def merged_predictions(
+    subsets: DataFrame, rules: DataFrame, models: DataFrame, key: str = "customer", model_key: str = "segment"
+) -> DataFrame:
     """Predictions of every model's rules on every candidate subset, one row per distinct prediction.
 
     ``subsets`` has (key, subset_id, items, item_size); ``rules`` carries
-    ``model_key``, and every model is applied to every candidate. A candidate
+    ``model_key``; every model named in ``models``, with rules or without, is
+    applied to every candidate. A candidate
     scored by a model with no firing rule (or only owned consequents)
     predicts the empty array; this is detected by counting, per candidate,
     the models that predicted something, so no candidate-by-model product is
     ever formed. Per (key, prediction) the candidate with the smallest
     item_size, then the smallest numeric subset_id, is kept.
     """
-    n_models = rules.select(F.countDistinct(model_key)).scalar()
+    n_models = models.select(F.countDistinct(model_key)).scalar()
     pred = cut_lineage(predict(subsets, rules, (key, "subset_id"), (model_key,)))
     nonempty = pred.select(key, "subset_id", "prediction")
     models_with_prediction = pred.groupBy(key, "subset_id").agg(F.count(F.lit(1)).alias("m"))

@@ -36,9 +36,14 @@ def kmeans(vectors: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED, max
     """(assignment, model): converged k-means on ``features``.
 
     ``tol=0`` makes Lloyd iterations run until no centre moves, so every
-    customer ends nearest to the mean of its own group.
+    customer ends nearest to the mean of its own group. A fit that stops at
+    ``max_iter`` first is repeated from the same start with twice as many.
     """
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vectors)
+    while True:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vectors)
+        if model.summary.numIter < max_iter:
+            break
+        max_iter *= 2
     out = model.transform(vectors).select("customer", "features", "prediction")
     return renumber(out), model
 

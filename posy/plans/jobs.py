@@ -407,7 +407,7 @@ def special_box_segments(spark: SparkSession, root: str, special: str | None = N
                         F.lit(0.0).alias("pc2")).filter(F.lit(False))
     assigned, _ = G.kmeans(z, k, seed)
     proj = G.pca_projection(z)
-    return assigned.select("customer", F.col("segment").cast("int")).join(proj, "customer")
+    return assigned.select("customer", F.col("segment").cast("int")).join(proj, "customer", "left")
 
 
 def write_special_box_segments(spark: SparkSession, root: str, out: str, special: str | None = None) -> None:
@@ -497,11 +497,21 @@ def variety_seed_suggestions(spark: SparkSession, root: str, variety_keys: DataF
 
 def box_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Store the boxes, merge the change log in by box, return the stored state."""
+    return write_box_snapshot(spark, root, work_dir(spark, "boxes")).drop("last_received")
+
+
+def write_box_snapshot(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Keep the box table under ``out/boxes`` current, and changes of unknown boxes under ``out/unknown_changes``."""
+    t = _t(spark, root)
+    N.build_box_table(t.boxes(), f"{out}/boxes")
+    N.merge_box_changes(t.updates(), f"{out}/boxes").write.mode("overwrite").parquet(f"{out}/unknown_changes")
+    return read_stored(spark, f"{out}/boxes")
+
+
+def unknown_box_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Logged changes whose box is not in the box table, each once."""
     t = _t(spark, root)
-    path = work_dir(spark, "boxes")
-    N.build_box_table(t.boxes(), path)
-    N.merge_box_changes(t.updates(), path)
-    return read_stored(spark, path).drop("last_received")
+    return N.unknown_box_changes(t.boxes(), t.updates())
 
 
 def box_json_records(spark: SparkSession, root: str) -> DataFrame:

@@ -1,24 +1,24 @@
 """Stored Parquet tables that are updated by key.
 
-Without a table format, a keyed merge is done with dynamic partition
-overwrite: rows are spread over hash buckets of their key, and a merge
-rewrites only the buckets its updates touch. The merged buckets are first
-written to the checkpoint folder, so the table is never read and
-overwritten by the same job. A merge that is re-run after a failure
-recomputes the same buckets from the same inputs, so it is idempotent as
-long as the caller's update rule is (latest-wins, set union, replacement).
+A table is a folder of runs. Each write adds a run of its own, either a whole
+table or changed rows, and touches nothing else; Spark marks a run as complete
+when its last task is done. Reading takes the newest whole run and the changes
+after it, the latest value of each key. An interrupted write is an incomplete
+run, which readers pass over, so the table stays as it was and the write can
+be repeated. After COMPACT_AFTER changes the next write is a whole table.
+Older runs are kept; remove them when no reader needs them.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 16
+COMPACT_AFTER = 10
+WHOLE, CHANGES = "whole", "changes"
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -33,53 +33,63 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/posy-{name}-{uuid.uuid4().hex}"
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path`` without its bucket column, or None when it does not exist yet."""
-    try:
-        return spark.read.parquet(path).drop(BUCKET)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+def _runs(spark: SparkSession, path: str) -> list[tuple[int, str, list[str], str]]:
+    """(number, kind, keys, folder) of the complete runs that make up the table, oldest first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    runs = []
+    for status in files.listStatus(folder):
+        at = status.getPath()
+        parts = at.getName().split(".")
+        if len(parts) == 4 and files.exists(spark._jvm.org.apache.hadoop.fs.Path(at, "_SUCCESS")):
+            runs.append((int(parts[0]), parts[1], parts[2].split("+"), at.toString()))
+    runs.sort()
+    whole = [k for k, run in enumerate(runs) if run[1] == WHOLE]
+    return runs[whole[-1] :] if whole else runs
 
 
-def _bucketed(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+def _add_run(df: DataFrame, path: str, kind: str, keys: list[str], number: int) -> None:
+    df.write.parquet(f"{path}/{number:012d}.{kind}.{'+'.join(keys)}.{uuid.uuid4().hex}")
 
 
-def write_stored(df: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create or fully replace the stored table at ``path``.
+def _latest(spark: SparkSession, runs: list[tuple[int, str, list[str], str]], updates: DataFrame | None = None) -> DataFrame:
+    tables = [spark.read.parquet(run[3]) for run in runs] + ([] if updates is None else [updates])
+    if len(tables) == 1:
+        return tables[0]
+    keys, columns = runs[0][2], tables[0].columns
+    rows = reduce(DataFrame.unionByName, [t.withColumn("_run", F.lit(k)) for k, t in enumerate(tables)])
+    rest = F.struct(*[c for c in columns if c not in keys])
+    newest = rows.groupBy(*keys).agg(F.max_by(rest, "_run").alias("_rest"))
+    return newest.select(*[F.col(c if c in keys else f"_rest.{c}").alias(c) for c in columns])
 
-    Rows are shuffled by bucket first, so each bucket is written by one task
-    as one file instead of one small file per task and bucket.
-    """
-    _bucketed(df, keys, buckets).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table at ``path``, or None when nothing has been completely written yet."""
+    runs = _runs(spark, path)
+    return _latest(spark, runs) if runs else None
+
+
+def write_stored(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Create or fully replace the stored table at ``path``; ``df`` has one row for each key."""
+    runs = _runs(df.sparkSession, path)
+    _add_run(df, path, WHOLE, keys, runs[-1][0] + 1 if runs else 0)
 
 
-def merge_stored(updates: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the rows whose ``keys`` appear in ``updates``; every other row stays.
+def merge_stored(updates: DataFrame, path: str, keys: list[str]) -> None:
+    """Replace or add the rows whose ``keys`` appear in ``updates``; every other row stays.
 
-    ``updates`` must already hold the final value of each key it names.
+    ``updates`` must already hold the final value of each key it names. It is
+    evaluated once. Merging the same rows again changes nothing.
     """
     spark = updates.sparkSession
-    stored = read_stored(spark, path)
-    upd = _bucketed(updates, keys, buckets)
-    if stored is None:
-        upd.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
-        return
-    stored = spark.read.parquet(path)
-    touched = upd.select(BUCKET).distinct()
-    kept = (
-        stored.join(F.broadcast(touched), BUCKET, "left_semi")
-        .join(upd.select(*keys), keys, "left_anti")
-    )
-    merged = cut_lineage(kept.unionByName(upd.select(*stored.columns)))
-    (
-        merged.repartition(BUCKET).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    runs = _runs(spark, path)
+    number = runs[-1][0] + 1 if runs else 0
+    if len(runs) > COMPACT_AFTER:
+        _add_run(_latest(spark, runs, updates), path, WHOLE, keys, number)
+    else:
+        _add_run(updates, path, CHANGES, keys, number)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

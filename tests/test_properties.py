@@ -128,7 +128,7 @@ def test_merged_predictions_keep_smallest_candidate(spark):
         "segment int, antecedent array<string>, consequent array<string>")
     subsets = B.cart_subsets(spark.createDataFrame([("c", ["a", "b"])], "customer string, items array<string>"))
     got = {tuple(r["prediction"]): (r["subset_id"], r["item_size"]) for r in
-           S.merged_predictions(subsets, rules).collect()}
+           S.merged_predictions(subsets, rules, rules).collect()}
     # Subsets: '0' = [a, b], '1' = [a], '2' = [b]; segment 1 predicts nothing for [a] and [b].
     assert got == {("x", "y"): ("0", 2), ("x",): ("1", 1), ("y",): ("2", 1), (): ("1", 1)}
 
@@ -211,11 +211,3 @@ def test_pair_cooccurrence_brute_force(spark):
     got = {(r["label_a"], r["label_b"]): r["baskets"] for r in B.pair_cooccurrence(purchased, 2).collect()}
     want = Counter(p for b in baskets for p in itertools.combinations(b, 2))
     assert got == {k: v for k, v in want.items() if v >= 2}
-
-
-@pytest.mark.parametrize("method", ["fpgrowth", "levelwise"])
-def test_min_count_floor(spark, method):
-    baskets = random_baskets(6, 30)
-    got = {tuple(r["items"]): r["freq"] for r in
-           M.frequent_itemsets(basket_df(spark, baskets), 0.01, method=method, min_count_floor=5).collect()}
-    assert got == {k: v for k, v in brute_itemsets(baskets, 0.01).items() if v >= 5}
