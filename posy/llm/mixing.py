@@ -13,6 +13,8 @@ WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 #: Documents whose order is settled by one task.
 DOCUMENTS_PER_RANGE = 50_000
+#: The budgets of up to so many sources are sent to the documents; more are joined by a shuffle.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -103,7 +105,10 @@ def mix_sources(
         .filter((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words")))
         .select("source_key", F.col("order_key").alias("cut_key"), F.floor((F.col("rest") - F.col("before")) / F.col("rows")).alias("cut_words"))
     )
-    plan = budgets.select("source_key", "source_size", "target", "epochs").join(cuts, "source_key", "left")
+    plan = cut_lineage(budgets.select("source_key", "source_size", "target", "epochs").join(cuts, "source_key", "left"))
+    plan = plan.select(F.col("source_key").alias("_source_key"), F.struct("*").alias("_plan"))
+    if plan.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     at = F.shiftrightunsigned(key, 11)
     part = (
         F.when(at < F.col("_plan.cut_key"), F.col("size")).when(at == F.col("_plan.cut_key"), F.col("_plan.cut_words")).otherwise(0)
@@ -111,7 +116,7 @@ def mix_sources(
     added = ("size", "source_size", "target", "taken")
     return (
         documents.withColumns({"_source_key": place["source_key"], "size": word_count(F.col(text))})
-        .join(plan.select(F.col("source_key").alias("_source_key"), F.struct("*").alias("_plan")), "_source_key")
+        .join(plan, "_source_key")
         .withColumns({
             "source_size": F.col("_plan.source_size"),
             "target": F.col("_plan.target"),
