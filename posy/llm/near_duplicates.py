@@ -62,7 +62,7 @@ def _cut(differences: int) -> tuple[int, int, int]:
     """(parts, smaller parts in each, how many of those may differ) for sets with that many differences."""
     if differences <= 2:
         return 1, 2 * differences + 1, differences
-    return differences // 2 + (2 if differences >= 8 else 1), 3, 1
+    return differences // 2 + 1 + differences // 8, 3, 1
 
 
 def distinct_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,15 +93,16 @@ def _signatures(row: np.ndarray, h: np.ndarray, band: np.ndarray, bands: Bands)
         n = int(own.sum()) * parts * smaller
         low, high = element & np.uint64(0xFFFFFFFF), element >> np.uint64(32)
         low, high = (np.bincount(cell, x.astype(float), n).astype(np.uint64).reshape(-1, parts, smaller) for x in (low, high))
-        filled = np.bincount(cell, minlength=n).reshape(-1, parts, smaller) > 0
+        held = np.bincount(cell, minlength=n).reshape(-1, parts, smaller)
         chosen = [list(c) for c in combinations(range(smaller), smaller - may_differ)]
-        there = np.stack([filled[:, :, c].any(axis=2) for c in chosen], axis=2)
+        held = np.stack([held[:, :, c].sum(axis=2) for c in chosen], axis=2)
         salt = np.arange(parts * len(chosen), dtype=np.uint64).reshape(parts, -1) + np.uint64(differences << 32)
         value = np.stack([mix(low[:, :, c].sum(axis=2) + mix(high[:, :, c].sum(axis=2))) for c in chosen], axis=2)
         value = mix(value + mix(salt))
-        # Parts without content tell nothing. They can be left out while another part is sure to match.
+        # Signatures of few shingles match by accident. Of similar sets, at least ``sure`` parts match, so each
+        # set can leave out what is thinner than a limit that all but ``sure - 1`` of its parts reach throughout.
         sure = parts - differences // (may_differ + 1)
-        there |= ((~there.all(axis=2)).sum(axis=1) >= sure)[:, None, None]
+        there = held >= np.sort(held.min(axis=2), axis=1)[:, sure - 1, None, None]
         rows.append(np.broadcast_to(np.flatnonzero(own)[:, None, None], value.shape)[there])
         values.append(value[there])
     if not rows:
@@ -209,9 +210,11 @@ def _refiner(similarity: Fraction):
                 top = np.searchsorted(sizes, (n[first[w] : first[w] + len(field)] * similarity.denominator) // similarity.numerator, side="right")
                 for k, own in enumerate(field):
                     low, i = (k + 1 if wider == w else 0), first[w] + k
-                    differ = np.bitwise_count(others[low : top[k]] ^ own).sum(axis=1, dtype=np.int64)
-                    near = np.flatnonzero(differ * share.denominator <= share.numerator * (sizes[low : top[k]] + n[i]))
-                    _join(root, np.append(near + first[wider] + low, i))
+                    apart = low + np.flatnonzero(root[first[wider] + low : first[wider] + top[k]] != root[i])
+                    if len(apart):
+                        differ = np.bitwise_count(others[apart] ^ own).sum(axis=1, dtype=np.int64)
+                        near = apart[differ * share.denominator <= share.numerator * (sizes[apart] + n[i])]
+                        _join(root, np.append(near + first[wider], i))
         return pa.table({"src": table["node"].take(pa.array(root)), "dst": table["node"]})
 
     return refine
@@ -249,46 +252,51 @@ def _linker(size: int, similarity: Fraction):
     return link
 
 
-def _link_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links from the first set of each signature to all others in a task's sorted rows.
+def _star_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(signature, head, set_a): the first set of each signature with each other set, in a task's sorted rows.
 
-    The task's first and last rows come with their signature, since the rows of a signature may go on in other tasks.
+    The task's first and last signature may go on in other tasks. Their rows name the signature, all others have null.
     """
-    last = None
+    opening = last = None
     for batch in batches:
         if not batch.num_rows:
             continue
         signature, sets = batch["signature"].to_numpy(), batch["set_a"].to_numpy()
         begins = np.append(True, signature[1:] != signature[:-1])
-        first = sets[np.maximum.accumulate(np.where(begins, np.arange(len(sets)), 0))]
+        head = sets[np.maximum.accumulate(np.where(begins, np.arange(len(sets)), 0))]
         if last is None:
-            yield pa.RecordBatch.from_pydict({"signature": signature[:1], "src": sets[:1], "dst": sets[:1]})
+            opening = signature[0]
         elif last[0] == signature[0]:
-            first[signature == last[0]] = last[1]
-        last = signature[-1], first[-1]
-        linked = first != sets
-        nothing = pa.nulls(int(linked.sum()), pa.int64())
-        yield pa.RecordBatch.from_pydict({"signature": nothing, "src": first[linked], "dst": sets[linked]})
+            head[signature == last[0]] = last[1]
+        last = signature[-1], head[-1]
+        is_open = signature == opening
+        told = is_open | (head != sets)
+        yield pa.RecordBatch.from_pydict(
+            {"signature": pa.array(signature[told], mask=~is_open[told]), "head": head[told], "set_a": sets[told]}
+        )
     if last is not None:
-        yield pa.RecordBatch.from_pydict({"signature": [last[0]], "src": [last[1]], "dst": [last[1]]})
+        yield pa.RecordBatch.from_pydict({"signature": [last[0]], "head": [last[1]], "set_a": [last[1]]})
 
 
 def _candidate_groups(documents: DataFrame, text: str, size: int, similarity: Fraction) -> DataFrame:
-    """(set_a, family): sets that share a signature, directly or over others, are in one family.
+    """(family, set_a): for each signature, its smallest set names a family that holds all sets of the signature.
 
-    Signatures are dealt out by range of signature and set, so one that very
-    many sets share is spread over several tasks.
+    A set can be in several families. Sets that share a signature have one in
+    common. Signatures are dealt out by range of signature and set, so one
+    that very many sets share is spread over several tasks.
     """
     signed = cut_lineage(documents.select(_signer(size, similarity)(F.col(text)).alias("s")).select("s.*").filter(F.size("signatures") > 0))
     members = signed.select(F.explode("signatures").alias("signature"), "set_a")
-    links = cut_lineage(
+    stars = cut_lineage(
         members.repartitionByRange("signature", "set_a").sortWithinPartitions("signature", "set_a")
-        .mapInArrow(_link_sorted, "signature long, src long, dst long")
+        .mapInArrow(_star_sorted, "signature long, head long, set_a long")
     )
-    ends = links.filter(F.col("signature").isNotNull()).select("signature", "dst")  # two rows a task
-    across = ends.join(ends.groupBy("signature").agg(F.min("dst").alias("src")), "signature").select("src", "dst")
-    edges = links.filter(F.col("signature").isNull()).select("src", "dst").unionByName(across)
-    return connected_components(edges).select(F.col("node").alias("set_a"), F.col("component").alias("family"))
+    parts = stars.filter(F.col("signature").isNotNull())
+    across = parts.join(parts.groupBy("signature").agg(F.min("head").alias("family")), "signature").select("family", "set_a")
+    within = stars.filter(F.col("signature").isNull()).select(F.col("head").alias("family"), "set_a")
+    linked = within.unionByName(across).filter(F.col("family") != F.col("set_a")).distinct()
+    linked = cut_lineage(linked)
+    return linked.unionByName(linked.select("family", F.col("family").alias("set_a")).distinct())
 
 
 def _in_blocks(families: DataFrame, blocks) -> DataFrame:
