@@ -136,3 +136,63 @@ def merged_predictions(
         key, "prediction", F.col("b.subset_id").alias("subset_id"),
         F.col("b.item_size").alias("item_size"), F.size("prediction").alias("prediction_size"),
     )
+
+
+def rule_coverage(carts: DataFrame, rules: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Per pair of thresholds: how many rules it keeps, and the share of carts they add a label to.
+
+    ``carts`` has ``kind`` (``basket`` or ``cart``), ``cart_id`` and ``items``;
+    ``rules`` has ``min_support`` (the threshold it was mined at) and
+    ``confidence``; ``thresholds`` has ``min_support`` and ``min_confidence``.
+    Rules are applied once: a cart is covered at every confidence up to that
+    of its most confident rule with a new label. Shares of nothing are null.
+    """
+    pair = ["min_support", "min_confidence"]
+
+    def reached(df: DataFrame) -> DataFrame:
+        return df.join(thresholds, "min_support").filter(F.col("confidence") >= F.col("min_confidence")).groupBy(*pair)
+
+    def total(kind: str):
+        return carts.filter(F.col("kind") == kind).select(F.count(F.lit(1))).scalar()
+
+    best = (
+        fired_rules(carts, rules, ("kind", "cart_id"), ("min_support", "confidence"))
+        .filter(~F.array_contains(F.col("items"), F.col("label")))
+        .groupBy("kind", "cart_id", "min_support").agg(F.max("confidence").alias("confidence"))
+    )
+    covered = reached(best).agg(
+        F.count_if(F.col("kind") == "basket").alias("covered_baskets"), F.count_if(F.col("kind") == "cart").alias("covered_carts")
+    )
+    return (
+        thresholds.join(reached(rules).agg(F.count(F.lit(1)).alias("rules")), pair, "left").join(covered, pair, "left")
+        .fillna(0, ["rules", "covered_baskets", "covered_carts"])
+        .withColumns({"baskets": total("basket"), "carts": total("cart")})
+        .select(
+            *pair, "rules",
+            "baskets", "covered_baskets", F.try_divide("covered_baskets", "baskets").alias("basket_share"),
+            "carts", "covered_carts", F.try_divide("covered_carts", "carts").alias("cart_share"),
+        )
+    )
+
+
+def segment_rule_lift_gap(rules: DataFrame, basket_items: DataFrame) -> DataFrame:
+    """Each segment rule's lift beside the lift of the same rule over all baskets, and their ratio.
+
+    The overall lift is counted from ``basket_items`` whether or not the rule
+    is frequent there; it is null only for a rule that no basket holds.
+    """
+    both = F.array_sort(F.concat("antecedent", "consequent"))
+    asked = rules.select(F.explode(F.array("antecedent", "consequent", both)).alias("antecedent")).distinct()
+    basket_items = cut_lineage(basket_items.select("items"))  # read three times below
+    held = cut_lineage(
+        fired_rules(basket_items, cut_lineage(asked.withColumn("consequent", F.col("antecedent"))), ())
+        .groupBy("antecedent").agg(F.count(F.lit(1)).cast("double").alias("freq"))
+    )
+    out = rules.withColumn("both", both)
+    for column in ("antecedent", "consequent", "both"):
+        out = out.join(held.select(F.col("antecedent").alias(column), F.col("freq").alias(f"freq_{column}")), column, "left")
+    n = basket_items.select(F.count(F.lit(1))).scalar()
+    overall = F.col("freq_both") * n / (F.col("freq_antecedent") * F.col("freq_consequent"))
+    return out.withColumn("overall_lift", overall).select(
+        "segment", "antecedent", "consequent", "lift", "overall_lift", (F.col("lift") / F.col("overall_lift")).alias("lift_ratio")
+    )

@@ -8,6 +8,8 @@ to the values the shop's reports use; pass others as needed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ from posy.sources.store import cut_lineage, merge_stored, read_stored, work_dir,
 from posy.sources.tables import Tables, table_path
 from posy.streaming import words as W
 
+# (support, confidence) pairs whose rules are compared by how many carts they help.
+COVERAGE_THRESHOLDS = ((0.02, 0.3), (0.02, 0.6), (0.1, 0.3), (0.1, 0.6))
+
 # Customers are clustered on what they bought in boxes charged after this date.
 CLUSTER_CUTOFF = 20240101
 
@@ -234,6 +239,27 @@ def group_rules(spark: SparkSession, root: str) -> DataFrame:
     return cut_lineage(M.mine_rules(b, M.MIN_SUPPORT_GROUP, M.MIN_CONFIDENCE_GROUP)[1])
 
 
+def rule_coverage(spark: SparkSession, root: str,
+                  thresholds: tuple[tuple[float, float], ...] = COVERAGE_THRESHOLDS) -> DataFrame:
+    """Share of baskets and seed carts to which the rules add a label, per (support, confidence) pair."""
+    b = cut_lineage(B.baskets(purchased(spark, root), B.MIN_LABELS_GROUP).select("purchase", "items"))
+    rules = [
+        M.mine_rules(b, support, min(c for s, c in thresholds if s == support))[1].withColumn("min_support", F.lit(support))
+        for support in sorted({s for s, _ in thresholds})
+    ]
+    carts = b.select(F.lit("basket").alias("kind"), F.col("purchase").alias("cart_id"), "items").unionByName(
+        seed_from_history(spark, root).select(F.lit("cart").alias("kind"), F.col("customer").alias("cart_id"), "items")
+    )
+    pairs = spark.createDataFrame(list(thresholds), "min_support double, min_confidence double")
+    return S.rule_coverage(cut_lineage(carts), cut_lineage(reduce(DataFrame.unionByName, rules)), pairs)
+
+
+def segment_rule_lift_gap(spark: SparkSession, root: str, assignment: DataFrame) -> DataFrame:
+    """How far the lift of each segment's rules departs from that over all customers' baskets."""
+    lines = purchased(spark, root)
+    return S.segment_rule_lift_gap(segment_rules_for(lines, assignment), B.baskets(lines, B.MIN_LABELS_GROUP))
+
+
 def suggested_labels(spark: SparkSession, root: str) -> DataFrame:
     return S.suggested_labels(seed_from_history(spark, root), group_rules(spark, root), "customer")
 
