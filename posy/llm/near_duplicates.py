@@ -44,11 +44,11 @@ class Bands:
     """
 
     def __init__(self, similarity: Fraction, largest: int) -> None:
-        self.first, at = [1], 1
-        while at <= largest:
-            at = max(at, int(at / similarity**2)) + 1
-            self.first.append(at)
-        self.first = np.array(self.first + [int(at / similarity**2) + 2])
+        end = lambda at: max(at, int(at / similarity**2)) + 1
+        self.first = [1]
+        while self.first[-1] <= largest:
+            self.first.append(end(self.first[-1]))
+        self.first = np.array([*self.first, end(self.first[-1])])
         limit = [int(2 * (1 - similarity) / (1 + similarity) * (b - 1)) for b in self.first[1:]]
         self.differences = np.array(limit)
         self.joins_next = np.array([-(-b * similarity.numerator // similarity.denominator) for b in self.first[1:].tolist()])

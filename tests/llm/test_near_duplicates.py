@@ -48,6 +48,23 @@ def test_similar_sets_share_a_signature():
                 assert set(s[row == 0]) & set(s[row == 1]), (n, lost)
 
 
+@pytest.mark.parametrize(("least", "small", "large"), [("0.9", 5000, 5200), ("0.8", 600, 700), ("0.8", 200_000, 230_000)])
+def test_similar_sets_share_a_signature_when_signed_apart(least, small, large):
+    h = np.random.default_rng(6).integers(0, 2**63, large).astype(np.uint64)
+    signed = [set(nd.set_signatures(np.zeros(n, np.int64), h[:n], 1, Fraction(least))[1]) for n in (small, large)]
+    assert signed[0] & signed[1]
+
+
+@pytest.mark.parametrize("least", ["0.5", "0.8", "0.9", "1"])
+def test_bands_do_not_depend_on_the_largest_set(least):
+    whole = nd.Bands(Fraction(least), 3000)
+    for largest in range(1, 3000, 7):
+        bands = nd.Bands(Fraction(least), largest)
+        n = len(bands.differences)
+        assert bands.first.tolist() == whole.first[: n + 1].tolist()
+        assert bands.differences.tolist() == whole.differences[:n].tolist()
+
+
 @pytest.mark.parametrize(("size", "least", "block"), [(3, 0.9, 1 << 12), (5, 0.8, 7)])
 def test_groups_equal_all_pairs(spark, monkeypatch, size, least, block):
     monkeypatch.setattr(nd, "BLOCK_DOCUMENTS", block)
