@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from html import unescape
 from itertools import takewhile
+from typing import NamedTuple
 from zlib import crc32
 
 import pyarrow as pa
@@ -35,9 +36,11 @@ TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption
 CONTAINERS = frozenset("html head body main article section div nav header footer aside form table ul ol dl figure fieldset menu dialog".split())
 #: Never part of the main text, whatever the host's template. A header inside an article is its heading.
 OUTSIDE = frozenset("head nav footer aside form menu dialog button select".split())
+#: Whole class names, ids and roles of containers that are not part of it either, unless they hold the page's article.
 OUTSIDE_NAMES = re.compile(
-    r"(?<![a-z])(ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|menu|nav\w*"
-    r"|breadcrumbs?|comments?|disqus|repl(?:y|ies)|footer|header|masthead|share|sharing|social|related|recommended|widget)(?![a-z])"
+    r"(?<!\S)(?:site[-_]|global[-_])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|menu|nav\w*"
+    r"|breadcrumbs?|comments?|disqus|repl(?:y|ies)|footer|header|masthead|share|sharing|social|related|recommended|widget)"
+    r"(?:[-_](?:area|list|box|block|slot|unit|bar|banner|notice|popup|consent|form|links|buttons|posts|articles))?(?:[-_]?#)*(?!\S)"
 )
 #: A class of tokens belongs to the template if it is in this share of the host's pages.
 TEMPLATE_SHARE = 0.5
@@ -45,20 +48,49 @@ TEMPLATE_SHARE = 0.5
 BROADCAST_ROWS = 100_000
 
 
-def blocks(html: str) -> Iterator[tuple[str, str]]:
+class Block(NamedTuple):
+    """A block of text, or no text where a container opens."""
+
+    place: str
+    text: str
+    #: Numbers of the open containers that have a name of OUTSIDE_NAMES.
+    listed: tuple[int, ...]
+    #: Number of the outermost open article or main element, or 0.
+    article: int
+
+
+def blocks(html: str) -> list[tuple[str, str]]:
     """(place, text) of each block of text in page order, and (place, "") where a container opens.
 
     A place is the path of open containers, with their class, id and role. Blocks outside the main text are left out.
     """
-    open_: list[tuple[str, str, bool]] = [("", "", False)]  # element, place, outside the main text
+    articles: dict[int, tuple[bool, tuple[int, ...]]] = {}
+    found = list(_all_blocks(html, articles))
+    spared: set[int] = set()
+    if articles and not any(b.text and b.article and not b.listed for b in found):
+        # Comments and teasers can be articles too: the page's own is a main element, or longer than all other text.
+        size = dict.fromkeys(articles, 0)
+        for b in found:
+            if b.article and b.listed == articles[b.article][1]:
+                size[b.article] += len(b.text)
+        own = max(articles, key=lambda k: (articles[k][0] and size[k] > 0, size[k]))
+        if articles[own][0] or size[own] > sum(len(b.text) for b in found if not b.listed):
+            spared.update(articles[own][1])
+    return [(b.place, b.text) for b in found if spared.issuperset(b.listed)]
+
+
+def _all_blocks(html: str, articles: dict[int, tuple[bool, tuple[int, ...]]]) -> Iterator[Block]:
+    """Blocks, also of containers with a listed name; ``articles`` gets (is main, listed) of outermost articles."""
+    # Element, place, outside the main text, listed, article
+    open_: list[tuple[str, str, bool, tuple[int, ...], int]] = [("", "", False, (), 0)]
     parts: list[str] = []
     at = 0
 
-    def text() -> Iterator[tuple[str, str]]:
+    def text() -> Iterator[Block]:
         joined = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if joined and not open_[-1][2]:
-            yield open_[-1][1], joined
+            yield Block(open_[-1][1], joined, *open_[-1][3:])
 
     while at < len(html):
         start = html.find("<", at)
@@ -86,12 +118,18 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
                     del open_[depth:]
             elif name in CONTAINERS:
                 names = re.sub(r"\d+|/", "#", " ".join(sorted(n.strip("\"'").lower() for n in NAMES.findall(tag[3]))))
-                place = f"{open_[-1][1]}/{name}" + (f"[{names}]" if names else "")
-                inside_article = any(k in ("article", "main") for k, _, _ in open_)
-                outside = name in OUTSIDE or (name == "header" and not inside_article) or bool(OUTSIDE_NAMES.search(names))
-                open_.append((name, place, open_[-1][2] or (outside and name not in ("html", "body", "main"))))
-                if not open_[-1][2]:
-                    yield place, ""
+                _, above, outside, listed, article = open_[-1]
+                place = f"{above}/{name}" + (f"[{names}]" if names else "")
+                outside = outside or (name in OUTSIDE if name != "header" else not article)
+                if name not in ("html", "body", "main", "article", "header") and OUTSIDE_NAMES.search(names):
+                    listed = (*listed, at)
+                if name in ("article", "main") and not article:
+                    article = at
+                    if not outside:
+                        articles[article] = name == "main", listed
+                open_.append((name, place, outside, listed, article))
+                if not outside:
+                    yield Block(place, "", listed, article)
     yield from text()
 
 
@@ -128,7 +166,7 @@ def content_root(tokens: list[tuple[int, str, int, bool]]) -> str:
 
 def main_text(html: str | None, root: str | None) -> str:
     """Blocks inside ``root``, or inside the page's own root where it has no such place, joined by newlines."""
-    found = list(blocks(html or ""))
+    found = blocks(html or "")
     inside = lambda top: [text for place, text in found if text and (place == top or place.startswith(f"{top}/"))]
     text = inside(root) if root is not None else []
     if not text:

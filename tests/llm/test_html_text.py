@@ -17,6 +17,18 @@ def test_layouts():
     assert main_text("just text", None) == "just text"
 
 
+def test_listed_names_do_not_hide_the_article():
+    article = '<article class="post {0}"><header class="entry-header header"><h1>Head</h1></header><p>Body of it</p><div class="comments-area">No</div></article>'
+    for name in ("", "no-sidebar", "sidebar", "widget"):
+        assert main_text(article.format(name), None) == "Head\nBody of it"
+        for inner in (article.format(""), f"<main>{article.format('')}</main>"):
+            assert main_text(f'<header>Site</header><div class="content {name}">{inner}</div><div class="ad-slot">Buy</div>', None) == "Head\nBody of it"
+    assert main_text('<div class="content with-sidebar"><p>Text</div><div class="sidebar">No</div>', None) == "Text"
+    comments = '<div class="comments"><article><p>First, and longer than the text</article></div>'
+    assert main_text(article.format("") + comments.replace("First", "First " * 20), None) == "Head\nBody of it"
+    assert main_text(f"<div><p>{'Text ' * 20}</div>{comments}", None) == ("Text " * 20).strip()
+
+
 def test_hosts(spark):
     rows = [(k, f"http://shop.example/{k}", SHOP.format(k)) for k in range(5)]
     rows += [(10 + k, f"http://blog.example/{k}", BLOG.format(k)) for k in range(5)]
