@@ -11,7 +11,7 @@ text never changes are part of the template themselves.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html import unescape
 from itertools import takewhile
 from typing import NamedTuple
@@ -42,6 +42,8 @@ OUTSIDE_NAMES = re.compile(
     r"|breadcrumbs?|comments?|disqus|repl(?:y|ies)|footer|header|masthead|share|sharing|social|related|recommended|widget)"
     r"(?:[-_](?:area|list|box|block|slot|unit|bar|banner|notice|popup|consent|form|links|buttons|posts|articles))?(?:[-_]?#)*(?!\S)"
 )
+#: Places in an article or main element.
+IN_ARTICLE = r"/(article|main)(\[|/|$)"
 #: A class of tokens belongs to the template if it is in this share of the host's pages.
 TEMPLATE_SHARE = 0.5
 #: Templates are sent to the pages up to so many rows, and joined by a shuffle beyond.
@@ -144,18 +146,15 @@ def _page_slots(html: str) -> dict[str, list[int]]:
     return slots
 
 
-def content_root(tokens: list[tuple[int, str, int, bool]]) -> str:
-    """Place that holds the main text, from the template's (vector, place, chars, fixed) tokens.
+def content_root(tokens: list[tuple[int, str, int, bool]]) -> str | None:
+    """Place that holds the main text of pages without an article, from the template's (vector, place, chars, fixed) tokens.
 
-    An article or main element, else the innermost container around the larger
-    slots of the equivalence class that holds most of the changing text.
+    The innermost container around the larger slots of the equivalence class
+    that holds most of the changing text; none if no text changes.
     """
-    named = [place for _, place, chars, _ in tokens if re.search(r"/(article|main)(\[[^/]*)?$", place)]
-    if named:
-        return min(named, key=lambda place: (place.count("/"), place))
-    slots = [t for t in tokens if t[2] and not t[3]] or [t for t in tokens if t[2]]
+    slots = [t for t in tokens if t[2] and not t[3]]
     if not slots:
-        return ""
+        return None
     classes: dict[int, int] = {}
     for vector, _, chars, _ in slots:
         classes[vector] = classes.get(vector, 0) + chars
@@ -164,12 +163,21 @@ def content_root(tokens: list[tuple[int, str, int, bool]]) -> str:
     return "/".join(part[0] for part in takewhile(lambda part: len(set(part)) == 1, zip(*places, strict=False)))
 
 
-def main_text(html: str | None, root: str | None) -> str:
-    """Blocks inside ``root``, or inside the page's own root where it has no such place, joined by newlines."""
-    found = blocks(html or "")
-    inside = lambda top: [text for place, text in found if text and (place == top or place.startswith(f"{top}/"))]
-    text = inside(root) if root is not None else []
-    if not text:
+def main_text(html: str | None, root: str | None, fixed: Collection[str] = ()) -> str:
+    """Blocks of the main text, joined by newlines.
+
+    These are the blocks of all article and main elements, unless they have
+    text only in ``fixed`` places, whose text is the same on all pages. Then
+    they are the blocks inside ``root``, or inside the page's own root where
+    it has no such place.
+    """
+    found = [(place, text) for place, text in blocks(html or "") if text]
+    inside = lambda top: [text for place, text in found if place == top or place.startswith(f"{top}/")]
+    named = [(place, text) for place, text in found if re.search(IN_ARTICLE, place)]
+    if any(place not in fixed for place, _ in named):
+        return "\n".join(text for _, text in named)
+    text = (inside(root) if root is not None else []) or [text for _, text in named]
+    if found and not text:
         text = inside(content_root([(0, place, slot[1], False) for place, slot in _page_slots(html or "").items()]))
     return "\n".join(text)
 
@@ -188,12 +196,14 @@ def _root(tokens: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(T.StringType())
-def _main_text(html: pa.Array, root: pa.Array) -> pa.Array:
-    return pa.array([main_text(h.as_py(), r.as_py()) for h, r in zip(html, root, strict=True)], pa.string())
+def _main_text(html: pa.Array, root: pa.Array, fixed: pa.Array) -> pa.Array:
+    return pa.array([main_text(h.as_py(), r.as_py(), f.as_py() or ()) for h, r, f in zip(html, root, fixed, strict=True)], pa.string())
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, root) from (host, page, html): where the main text lies on the pages of each host.
+    """(host, root, fixed) from (host, page, html): where the main text lies on the pages of each host.
+
+    ``fixed`` has the places in articles whose text never changes.
 
     Occurrence vectors are compared by a sum over pages of page hash times
     count, so the tokens of a host's pages never meet in one task.
@@ -207,7 +217,10 @@ def host_templates(pages: DataFrame) -> DataFrame:
     total = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
     shared = tokens.join(total, "host").filter(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
     # A host keeps at most 1 / TEMPLATE_SHARE times as many tokens as a page has.
-    return shared.groupBy("host").agg(_root(F.collect_list(F.struct("vector", "place", "chars", "fixed"))).alias("root"))
+    return shared.groupBy("host").agg(
+        _root(F.collect_list(F.struct("vector", "place", "chars", "fixed"))).alias("root"),
+        F.collect_list(F.when(F.col("fixed") & (F.col("chars") > 0) & F.col("place").rlike(IN_ARTICLE), F.col("place"))).alias("fixed"),
+    )
 
 
 def extract_main_text(pages: DataFrame, *, url: str = "url", html: str = "html", into: str = "text") -> DataFrame:
@@ -226,8 +239,8 @@ def extract_main_text(pages: DataFrame, *, url: str = "url", html: str = "html",
     roots = cut_lineage(host_templates(known))
     if roots.count() <= BROADCAST_ROWS:
         roots = F.broadcast(roots)
-    roots = roots.select(F.col("host").alias("_host"), F.col("root").alias("_root"))
+    roots = roots.select(F.col("host").alias("_host"), F.col("root").alias("_root"), F.col("fixed").alias("_fixed"))
     return (
         pages.withColumn("_host", url_host(F.col(url))).join(roots, "_host", "left")
-        .withColumn(into, _main_text(F.col(html), F.col("_root"))).drop("_host", "_root")
+        .withColumn(into, _main_text(F.col(html), F.col("_root"), F.col("_fixed"))).drop("_host", "_root", "_fixed")
     )

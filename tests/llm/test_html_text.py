@@ -29,6 +29,19 @@ def test_listed_names_do_not_hide_the_article():
     assert main_text(f"<div><p>{'Text ' * 20}</div>{comments}", None) == ("Text " * 20).strip()
 
 
+def test_all_articles_with_text():
+    assert main_text("<main></main><div><p>Beside</div>", None) == "Beside"
+    assert main_text('<article class="a"><p>One</article><div><article class="b"><p>Two</article></div>', None) == "One\nTwo"
+
+
+def test_articles_of_a_host(spark):
+    pages = [(k, f"http://a.example/{k}", f"<main><p>Loading</main><div id=app><p>Page {k}</div>") for k in range(4)]
+    pages += [(10 + k, f"http://b.example/{k}", f"<main></main><div id=app><p>Page {k}</div>") for k in range(4)]
+    pages += [(20 + k, f"http://c.example/{k}", f"<article class=lead><p>Lead {k}</article>" + "<article class=more><p>More</article>" * (k == 2)) for k in range(4)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i + k: f"Page {k}" for i in (0, 10) for k in range(4)} | {20 + k: f"Lead {k}" + "\nMore" * (k == 2) for k in range(4)}
+
+
 def test_hosts(spark):
     rows = [(k, f"http://shop.example/{k}", SHOP.format(k)) for k in range(5)]
     rows += [(10 + k, f"http://blog.example/{k}", BLOG.format(k)) for k in range(5)]
