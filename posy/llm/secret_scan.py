@@ -31,24 +31,42 @@ HASHED_FEATURES = 128
 
 
 def find_candidates(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """(doc_id, at, value, path, before_2, before_1, after_1) for each run of 16 or more key characters.
+    """(doc_id, at, run, value, path, before_2, before_1, after_1) for each run of 16 or more key characters.
 
     ``at`` is the number of the white-space separated word, from 0, that holds
-    it; of several runs in a word the first is taken. A null or empty text has
-    no findings. Missing neighbours and a null path are empty.
+    it, and ``run`` its number among the runs of that word. A null or empty
+    text has no findings.
+
+    Neighbours are words. Where a word has letters, "=" or ":" beside a run, as
+    in ``{"key":"value"}``, these are its neighbour, and between two runs of a
+    word the text there is. Missing neighbours and a null path are empty.
     """
     words = F.split(F.col("text"), r"[\x20\x09-\x0D]+")
     fits = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(VALUE))
     word = lambda k: F.coalesce(F.get("words", F.col("at") + k), F.lit(""))
+
+    def finding(value: Column, run: Column) -> Column:
+        before, after = F.get("gaps", run), F.get("gaps", run + 1)
+        first, last = run == 0, run == F.size("runs") - 1
+        tells = lambda gap: gap.rlike(r"[\p{L}=:]")
+        return F.struct(
+            run.cast("long").alias("run"), value.alias("value"),
+            F.when(~first, F.get("runs", run - 1)).when(tells(before), F.col("word_1")).otherwise(F.col("word_2")).alias("before_2"),
+            F.when(~first | tells(before), before).otherwise(F.col("word_1")).alias("before_1"),
+            F.when(~last | tells(after), after).otherwise(F.col("next_1")).alias("after_1"),
+        )
+
     return (
         documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"))
         .filter(F.col("text").rlike(VALUE))
         .select("doc_id", "path", words.alias("words"))
         .withColumn("at", F.explode(fits))
         .select(
-            "doc_id", F.col("at").cast("long").alias("at"), F.regexp_extract(word(0), VALUE, 0).alias("value"), "path",
-            word(-2).alias("before_2"), word(-1).alias("before_1"), word(1).alias("after_1"),
+            "doc_id", F.col("at").cast("long").alias("at"), "path", word(-2).alias("word_2"), word(-1).alias("word_1"), word(1).alias("next_1"),
+            F.regexp_extract_all(word(0), F.lit(VALUE), F.lit(0)).alias("runs"), F.split(word(0), VALUE).alias("gaps"),
         )
+        .select("doc_id", "at", "path", F.explode(F.transform("runs", finding)).alias("f"))
+        .select("doc_id", "at", "f.run", "f.value", "path", "f.before_2", "f.before_1", "f.after_1")
     )
 
 

@@ -13,6 +13,22 @@ def test_candidates(spark):
     assert find_candidates(docs.limit(0)).count() == 0
 
 
+def test_every_run_of_a_word_is_a_finding(spark):
+    a, b, c = "0123456789abcdef", "f" * 20, "A1" * 9  # made up
+    texts = [f"see https://api.example.com/v1/accounts/list?token={b} now", f'{{"id":"{a}","password":"{b}"}}', f"x {a},{b};{c} y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'a' AS source")
+    got = sorted(tuple(r) for r in find_candidates(docs).drop("path").collect())
+    assert got == [
+        (0, 1, 0, "com/v1/accounts/list", "see", "https://api.example.", "?"),
+        (0, 1, 1, f"token={b}", "com/v1/accounts/list", "?", "now"),
+        (1, 0, 0, a, "", '{"id":"', '","password":"'),
+        (1, 0, 1, b, a, '","password":"', ""),
+        (2, 1, 0, a, "", "x", ","),
+        (2, 1, 1, b, a, ",", ";"),
+        (2, 1, 2, c, b, ";", "y"),
+    ]
+
+
 def test_held_out_findings(spark):
     rng = random.Random(4)
     key = lambda: "".join(rng.choices("0123456789abcdefghijkmnpqrstuvwxyzABCDEFGH", k=rng.randint(20, 40)))
