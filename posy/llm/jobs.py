@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posy.llm import (
-    chat_format, decontamination, exact_dedup, html_text, mixing, near_duplicates, quality, toxicity, url_filter,
+    chat_format, decontamination, exact_dedup, html_text, minhash, mixing, near_duplicates, quality, toxicity, url_filter,
 )
 
 #: Hosts and paths to allow or block.
@@ -61,6 +61,12 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(documents, shingle_words=3, similarity=0.9)
 
 
+def minhash_components(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its group of documents that share 80% of their two-word shingles, directly or over others."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    return minhash.near_duplicates(documents, shingle_words=2, similarity=0.8)
+
+
 def quality_sample(spark: SparkSession, root: str) -> DataFrame:
     """Per document: how much its form resembles that of documents labelled as good, and whether it is drawn."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
