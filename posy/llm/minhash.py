@@ -238,7 +238,8 @@ def near_duplicates(
         .filter(F.col("members") > 1).groupBy("head", "members", "who").agg(F.min("band").alias("band"))
     )
     members = cut_lineage(members.join(bands.select("band", "head"), "band"))
-    bodies = cut_lineage(docs.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates())
+    nodes = cut_lineage(members.select("node").distinct())  # stored, so that its size decides how texts are joined
+    bodies = cut_lineage(docs.join(nodes, "node", "left_semi").dropDuplicates())
 
     alike = F.least("n", "head.n") * limit.denominator >= F.greatest("n", "head.n") * limit.numerator
     stars = members.filter(alike).select(F.col("head.node").alias("family"), "node", "n").distinct()
