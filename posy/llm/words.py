@@ -21,7 +21,7 @@ NON_SPACE = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
 ALPHANUMERIC = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
 #: Bytes hashed at a time, which bounds the memory of a call for texts of any length.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 
