@@ -164,7 +164,7 @@ def content_root(tokens: list[tuple[int, str, int, bool]]) -> str | None:
 
 
 def main_text(html: str | None, root: str | None, fixed: Collection[str] = ()) -> str:
-    """Blocks of the main text, joined by newlines.
+    """Blocks of the main text, joined by two newlines.
 
     These are the blocks of all article and main elements, unless they have
     text only in ``fixed`` places, whose text is the same on all pages. Then
@@ -175,11 +175,11 @@ def main_text(html: str | None, root: str | None, fixed: Collection[str] = ()) -
     inside = lambda top: [text for place, text in found if place == top or place.startswith(f"{top}/")]
     named = [(place, text) for place, text in found if re.search(IN_ARTICLE, place)]
     if any(place not in fixed for place, _ in named):
-        return "\n".join(text for _, text in named)
+        return "\n\n".join(text for _, text in named)
     text = (inside(root) if root is not None else []) or [text for _, text in named]
     if found and not text:
         text = inside(content_root([(0, place, slot[1], False) for place, slot in _page_slots(html or "").items()]))
-    return "\n".join(text)
+    return "\n\n".join(text)
 
 
 @F.arrow_udf(T.ArrayType(T.StructType().add("place", "string").add("opened", "long").add("chars", "long").add("text", "long")))
@@ -226,8 +226,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame, *, url: str = "url", html: str = "html", into: str = "text") -> DataFrame:
     """``pages`` with the main text of each page.
 
-    White space within a block becomes one space, blocks are joined by a
-    newline, character references are decoded. Menus, headers, footers,
+    White space within a block becomes one space, blocks are joined by
+    two newlines, character references are decoded. Menus, headers, footers,
     sidebars, notices, adverts, forms, scripts, styles and comments are left
     out; nothing else is dropped or cut.
 
