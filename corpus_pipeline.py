@@ -18,36 +18,51 @@ from posy.llm.quality import resample
 from posy.sources.store import cut_lineage
 
 
+def _packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The ``needed`` columns, and all columns as ``document``, out of reach of names that a stage adds."""
+    return docs.select(*needed, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that do not resemble those labelled as good."""
-    return resample(docs, spark.read.parquet(f"{root}/labels.parquet")).filter("kept").select(*docs.columns)
+    """Drop documents that do not resemble those labelled as good.
+
+    Texts without words are neither better nor worse than others and mostly stay.
+    """
+    weighed = resample(_packed(docs, "doc_id", "text"), spark.read.parquet(f"{root}/labels.parquet"))
+    return weighed.filter("kept").select("document.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the smallest id of each distinct text."""
+    """Keep the smallest id of each distinct text; a null text is an empty one."""
     return drop_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the smallest id of each group of near-duplicates (five-word shingles, similarity 0.8)."""
+    """Keep the smallest id of each group of near-duplicates (five-word shingles, similarity 0.8).
+
+    Documents without words or without an id stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up 5% or more."""
-    found = benchmark_matches(docs, spark.read.parquet(f"{root}/benchmark.parquet"), into="_matches")
-    return found.filter(~is_contaminated(found["_matches"])).select(*docs.columns)
+    """Drop documents of which benchmark passages make up 5% or more. Documents without words stay."""
+    found = benchmark_matches(_packed(docs, "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return found.filter(~is_contaminated(found["matches"])).select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One row for each time that the mix reads a document: ``epoch`` from 1, ``words`` read from its start."""
-    mixed = mix_sources(docs)
+    """One row for each time that the mix reads a document: ``epoch`` from 1, ``words`` read from its start.
+
+    Documents without words are not read. Columns named ``epoch`` or ``words`` are replaced.
+    """
+    mixed = mix_sources(_packed(docs, "doc_id", "text", "source"))
     words = F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size"))
     return (
         mixed.filter(F.col("taken") > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))))
         .withColumn("words", words)
-        .select(*docs.columns, "epoch", "words")
+        .select(*(F.col(f"document.`{c}`") for c in docs.columns if c not in ("epoch", "words")), "epoch", "words")
     )
 
 
