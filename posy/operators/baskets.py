@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posy.functions.labels import item_label, sorted_set
+from posy.sources.store import cut_lineage
 
 # Default basket-size thresholds: more than 6 labels when mining all
 # baskets, more than 4 inside one customer group.
@@ -164,7 +165,7 @@ def customer_purchase_summary(boxes: DataFrame, purchased: DataFrame) -> DataFra
     )
 
 
-def seed_from_history(lines: DataFrame, boxes: DataFrame, varieties: DataFrame, n_lines: int = 3) -> DataFrame:
+def seed_from_history(bought: DataFrame, n_lines: int = 3) -> DataFrame:
     """Seed cart per customer: distinct labels of its first ``n_lines`` bought lines by item_id.
 
     Lines count whether or not they yield a label; a customer whose chosen
@@ -172,21 +173,11 @@ def seed_from_history(lines: DataFrame, boxes: DataFrame, varieties: DataFrame,
     window group limit, which keeps only n rows per customer on the map side
     before the shuffle, so a very large customer costs no more than a small one.
     """
-    b = boxes.filter(F.col("purchase").isNotNull() & F.col("customer").isNotNull()).select(
-        "box_id", "customer"
-    )
-    v = varieties.select("variety_id", F.col("color").alias("variety_color"))
-    first = (
-        lines.select("item_id", "cart_box", "variety", "product_group")
-        .join(b, F.col("cart_box") == F.col("box_id"))
-        .distinct()
-        .withColumn("rn", F.row_number().over(Window.partitionBy("customer").orderBy("item_id")))
-        .filter(F.col("rn") <= n_lines)
-    )
+    place = F.row_number().over(Window.partitionBy("customer").orderBy("item_id"))
     return (
-        first.join(v, F.col("variety") == F.col("variety_id"), "left")
-        .groupBy("customer")
-        .agg(sorted_set(item_label("product_group", "variety_color")).alias("items"))
+        bought.filter(F.col("customer").isNotNull()).select("customer", "item_id", "label")
+        .withColumn("rn", place).filter(F.col("rn") <= n_lines)
+        .groupBy("customer").agg(sorted_set("label").alias("items"))
         .filter(F.size("items") > 0)
     )
 
@@ -254,3 +245,30 @@ def monthly_label_share(purchased: DataFrame) -> DataFrame:
     return per_label.join(F.broadcast(per_month), "month").select(
         "month", "label", "baskets", (F.col("baskets") / F.col("month_baskets")).alias("share")
     )
+
+
+def next_purchase_labels(purchased: DataFrame) -> DataFrame:
+    """Per ordered pair of labels: customers who bought the second on a later date than the first.
+
+    A customer counts for a pair when its first date with ``label`` lies before
+    its last date with ``next_label``, so two dates per customer and label are
+    all that is compared. ``share`` is that of the customers who ever bought
+    ``label``; ``lift`` compares it with the share of all customers who ever
+    bought ``next_label``. Lines without customer or charge date are left out.
+    """
+    dates = cut_lineage(
+        purchased.filter(F.col("customer").isNotNull() & F.col("charge_date").isNotNull())
+        .groupBy("customer", "label").agg(F.min("charge_date").alias("first"), F.max("charge_date").alias("last"))
+    )
+    everyone = dates.select(F.countDistinct("customer")).scalar()
+    buyers = dates.groupBy("label").agg(F.count(F.lit(1)).alias("buyers"))
+    later = dates.select("customer", F.col("label").alias("next_label"), F.col("last").alias("next_last"))
+    pairs = (
+        dates.select("customer", "label", "first").join(later, "customer").filter(F.col("first") < F.col("next_last"))
+        .groupBy("label", "next_label").agg(F.count(F.lit(1)).alias("customers"))
+    )
+    next_buyers = buyers.select(F.col("label").alias("next_label"), F.col("buyers").alias("next_buyers"))
+    share = F.col("customers") / F.col("buyers")
+    return pairs.join(buyers, "label").join(next_buyers, "next_label").select(
+        "label", "next_label", "customers", share.alias("share"), (share / (F.col("next_buyers") / everyone)).alias("lift")
+    )

@@ -23,7 +23,7 @@ def recent_bought_lines(lines: DataFrame, boxes: DataFrame, cutoff: int) -> Data
     """Distinct lines of bought boxes with a customer, charged strictly after ``cutoff``."""
     b = boxes.filter(
         F.col("purchase").isNotNull() & F.col("customer").isNotNull() & (F.col("charge_date") > F.lit(cutoff))
-    ).select("box_id", "customer")
+    ).select("box_id", "customer", "charge_date")
     return (
         lines.select("item_id", "cart_box", "variety", "product_group")
         .join(b, F.col("cart_box") == F.col("box_id"))
@@ -33,11 +33,15 @@ def recent_bought_lines(lines: DataFrame, boxes: DataFrame, cutoff: int) -> Data
 
 def purchase_incidence(lines: DataFrame, boxes: DataFrame, cutoff: int, by_variety: bool = False) -> DataFrame:
     """Distinct (customer, product) bought after ``cutoff``; product = group, or group + ' ' + variety key."""
-    recent = recent_bought_lines(lines, boxes, cutoff)
+    return product_incidence(recent_bought_lines(lines, boxes, cutoff), by_variety)
+
+
+def product_incidence(bought: DataFrame, by_variety: bool = False) -> DataFrame:
+    """Distinct (customer, product) of bought lines with a customer."""
     product = (
         F.concat(F.col("product_group"), F.lit(" "), F.col("variety")) if by_variety else F.col("product_group")
     )
-    return recent.select("customer", product.alias("product")).filter(F.col("product").isNotNull()).distinct()
+    return bought.select("customer", product.alias("product")).filter(F.col("product").isNotNull()).distinct()
 
 
 def vocabulary(incidence: DataFrame) -> list[str]:

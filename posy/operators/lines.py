@@ -94,6 +94,36 @@ def purchased_lines(lines: DataFrame, boxes: DataFrame, varieties: DataFrame) ->
     )
 
 
+def bought_lines(lines: DataFrame, boxes: DataFrame, varieties: DataFrame) -> DataFrame:
+    """One row per line of a bought box; ``label`` is null where the line or its variety lacks a part of it.
+
+    Jobs that need seed carts, features and baskets store this table once and
+    derive all three from it. Its rows with a label are the purchased lines.
+    ``lines`` and ``boxes`` may hold exact copies of records.
+    """
+    b = boxes.filter(F.col("purchase").isNotNull()).select("box_id", "purchase", "customer", "charge_date")
+    v = varieties.select("variety_id", F.col("color").alias("variety_color"))
+    return (
+        lines.select("item_id", "cart_box", "variety", "product_group")
+        .join(b, F.col("cart_box") == F.col("box_id"))
+        .distinct()
+        .join(v, F.col("variety") == F.col("variety_id"), "left")
+        .select(
+            "item_id", "purchase", "customer", "charge_date", "variety", "product_group",
+            item_label("product_group", "variety_color").alias("label"),
+        )
+    )
+
+
+def with_purchase_date(bought: DataFrame, boxes: DataFrame) -> DataFrame:
+    """``bought`` lines with ``purchase_date``, the earliest charge date of the purchase's boxes; undated ones are left out."""
+    dates = (
+        boxes.filter(F.col("purchase").isNotNull() & F.col("charge_date").isNotNull())
+        .groupBy("purchase").agg(F.min("charge_date").alias("purchase_date"))
+    )
+    return bought.join(dates, "purchase")
+
+
 def rejected_lines(lines: DataFrame, boxes: DataFrame, varieties: DataFrame) -> DataFrame:
     """Lines that cannot become purchased lines, each with the first failing reason."""
     return (

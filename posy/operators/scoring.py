@@ -196,3 +196,27 @@ def segment_rule_lift_gap(rules: DataFrame, basket_items: DataFrame) -> DataFram
     return out.withColumn("overall_lift", overall).select(
         "segment", "antecedent", "consequent", "lift", "overall_lift", (F.col("lift") / F.col("overall_lift")).alias("lift_ratio")
     )
+
+
+def backtest(seeds: DataFrame, rules: DataFrame, later: DataFrame) -> DataFrame:
+    """Per customer with a seed cart and later purchases: how well the rules foretold what it bought.
+
+    ``seeds`` has (customer, items), ``later`` (customer, label) of the later
+    lines. Labels of the seed count neither as suggested nor as bought.
+    ``precision`` and ``recall`` are null where nothing was suggested or bought.
+    """
+    seeds = cut_lineage(seeds)
+    suggested = suggested_labels(seeds, rules, exclude_owned=True).withColumn("suggested", F.lit(1))
+    bought = (
+        later.filter(F.col("customer").isNotNull()).select("customer", "label").distinct().join(seeds, "customer")
+        # A customer who bought only what its seed holds still has a row.
+        .select("customer", "label", F.when(~F.array_contains("items", F.col("label")), 1).alias("bought"))
+    )
+    count = lambda c: F.count(c).alias(c)
+    counts = bought.join(suggested, ["customer", "label"], "full").groupBy("customer").agg(
+        count("suggested"), count("bought"), F.count(F.col("suggested") + F.col("bought")).alias("hits"),
+    )
+    return counts.join(bought.select("customer").distinct(), "customer", "left_semi").select(
+        "customer", "suggested", "bought", "hits",
+        F.try_divide("hits", "suggested").alias("precision"), F.try_divide("hits", "bought").alias("recall"),
+    )

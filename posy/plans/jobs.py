@@ -19,12 +19,14 @@ from posy.operators import features as X
 from posy.operators import lines as L
 from posy.operators import mining as M
 from posy.operators import scoring as S
+from posy.operators import segment_model as D
 from posy.operators import segments as G
 from posy.operators import sketches as K
 from posy.operators import snapshot as N
 from posy.sources import json_export as J
 from posy.sources.store import cut_lineage, merge_stored, read_stored, work_dir, write_stored
 from posy.sources.tables import Tables, table_path
+from posy.streaming import carts as A
 from posy.streaming import words as W
 
 # (support, confidence) pairs whose rules are compared by how many carts they help.
@@ -32,6 +34,8 @@ COVERAGE_THRESHOLDS = ((0.02, 0.3), (0.02, 0.6), (0.1, 0.3), (0.1, 0.6))
 
 # Customers are clustered on what they bought in boxes charged after this date.
 CLUSTER_CUTOFF = 20240101
+# Suggestions and stored segments are tried on purchases after this date.
+BACKTEST_CUTOFF = 20250101
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -45,6 +49,12 @@ def purchased(spark: SparkSession, root: str) -> DataFrame:
 
 # --- lines and catalogue ---------------------------------------------------
 
+def bought(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of bought boxes, stored, for jobs that derive seed carts, features and baskets from them."""
+    t = _t(spark, root)
+    return cut_lineage(L.bought_lines(t.lines(), t.box_records(), t.variety()))
+
+
 def purchased_lines(spark: SparkSession, root: str) -> DataFrame:
     return purchased(spark, root)
 
@@ -95,6 +105,12 @@ def replacement_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return C.replacement_pairs(t.replacement(), t.variety())[1]
 
 
+def write_replacement_pairs(spark: SparkSession, root: str, out: str) -> None:
+    """Write the substitute pairs to ``out/pairs`` and the records that give none to ``out/rejected``."""
+    replacement_pairs(spark, root).write.mode("overwrite").parquet(f"{out}/pairs")
+    replacement_quarantine(spark, root).write.mode("overwrite").parquet(f"{out}/rejected")
+
+
 def substitute_groups(spark: SparkSession, root: str) -> DataFrame:
     return C.substitute_groups(_t(spark, root).replacement())
 
@@ -226,7 +242,7 @@ def write_ranked_suggestions(spark: SparkSession, root: str, out: str, top: int
 
 def seed_from_history(spark: SparkSession, root: str, n_lines: int = 3) -> DataFrame:
     t = _t(spark, root)
-    return B.seed_from_history(t.lines(), t.box_records(), t.variety(), n_lines)
+    return B.seed_from_history(L.bought_lines(t.lines(), t.box_records(), t.variety()), n_lines)
 
 
 def cart_subsets(spark: SparkSession, root: str) -> DataFrame:
@@ -235,10 +251,28 @@ def cart_subsets(spark: SparkSession, root: str) -> DataFrame:
 
 def group_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rules over all customers' baskets at the per-group thresholds (more than 4 labels, 0.02, 0.3)."""
-    b = cut_lineage(B.baskets(purchased(spark, root), B.MIN_LABELS_GROUP).select("purchase", "items"))
+    return _group_rules(purchased(spark, root))
+
+
+def _group_rules(lines: DataFrame) -> DataFrame:
+    b = cut_lineage(B.baskets(lines, B.MIN_LABELS_GROUP).select("purchase", "items"))
     return cut_lineage(M.mine_rules(b, M.MIN_SUPPORT_GROUP, M.MIN_CONFIDENCE_GROUP)[1])
 
 
+def suggestion_backtest(spark: SparkSession, root: str, cutoff: int = BACKTEST_CUTOFF) -> DataFrame:
+    """Mine rules and seed carts from purchases up to ``cutoff``; compare the suggestions with later purchases."""
+    dated = cut_lineage(L.with_purchase_date(bought(spark, root), _t(spark, root).box_records()))
+    past = dated.filter(F.col("purchase_date") <= cutoff)
+    later = dated.filter((F.col("purchase_date") > cutoff) & F.col("label").isNotNull())
+    rules = _group_rules(past.filter(F.col("label").isNotNull()))
+    return S.backtest(B.seed_from_history(past), rules, later)
+
+
+def next_purchase_labels(spark: SparkSession, root: str) -> DataFrame:
+    """For each label, the labels that its buyers bought on a later date."""
+    return B.next_purchase_labels(purchased(spark, root))
+
+
 def rule_coverage(spark: SparkSession, root: str,
                   thresholds: tuple[tuple[float, float], ...] = COVERAGE_THRESHOLDS) -> DataFrame:
     """Share of baskets and seed carts to which the rules add a label, per (support, confidence) pair."""
@@ -361,13 +395,17 @@ def purchase_pca_projection(spark: SparkSession, root: str, cutoff: int = CLUSTE
 
 def balanced_assignment(spark: SparkSession, root: str, k: int = G.DEFAULT_K, seed: int = G.DEFAULT_SEED,
                         cutoff: int = CLUSTER_CUTOFF) -> tuple[DataFrame, str]:
+    """The more balanced of two fits to recent buyers; see :func:`more_balanced`."""
+    return more_balanced(_vectors(spark, root, cutoff)[0], k, seed)
+
+
+def more_balanced(vectors: DataFrame, k: int = G.DEFAULT_K, seed: int = G.DEFAULT_SEED) -> tuple[DataFrame, str]:
     """Fit bisecting k-means, then seeded k-means with as many centres as the first found.
 
     The fit with the lower balance score (sample standard deviation of segment
     sizes) wins; a tie goes to bisecting and an undefined score ranks last.
     Returns the winner's (customer, segment) table, checkpointed, and its name.
     """
-    vectors, _ = _vectors(spark, root, cutoff)
     vectors = cut_lineage(vectors)
     if vectors.isEmpty():
         raise ValueError("no active customers to segment")
@@ -375,10 +413,14 @@ def balanced_assignment(spark: SparkSession, root: str, k: int = G.DEFAULT_K, se
     bis = cut_lineage(bis.select("customer", "segment"))
     km, _ = G.kmeans(vectors, len(bis_model.clusterCenters()), seed)
     km = cut_lineage(km.select("customer", "segment"))
-    fits = [("bisecting_kmeans", bis, G.balance_score(bis)), ("kmeans", km, G.balance_score(km))]
-    ranked = sorted(enumerate(fits), key=lambda f: (f[1][2] is None, f[1][2] or 0.0, f[0]))
-    name, winner, _ = ranked[0][1]
-    return winner, name
+    return most_even([("bisecting_kmeans", bis), ("kmeans", km)])
+
+
+def most_even(fits: list[tuple[str, DataFrame]]) -> tuple[DataFrame, str]:
+    """(assignment, name) of the fit with the lowest balance score; the earlier one of equals, an undefined score last."""
+    scores = [G.balance_score(assignment) for _, assignment in fits]
+    best = min(range(len(fits)), key=lambda i: (scores[i] is None, scores[i] or 0.0))
+    return fits[best][1], fits[best][0]
 
 
 def balanced_segments(spark: SparkSession, root: str, k: int = G.DEFAULT_K) -> DataFrame:
@@ -387,6 +429,24 @@ def balanced_segments(spark: SparkSession, root: str, k: int = G.DEFAULT_K) -> D
     return G.segment_roster(winner).withColumn("model", F.lit(name))
 
 
+def new_customer_segments(spark: SparkSession, root: str, until: int = BACKTEST_CUTOFF, k: int = 3, seed: int = G.DEFAULT_SEED,
+                          cutoff: int = CLUSTER_CUTOFF) -> DataFrame:
+    """Fit segments to purchases charged up to ``until`` and place customers who become active later."""
+    path = work_dir(spark, "segments")
+    t = _t(spark, root)
+    lines = cut_lineage(X.recent_bought_lines(t.lines(), t.box_records(), cutoff))
+    D.fit_segments(X.product_incidence(lines.filter(F.col("charge_date") <= until)), path, k, seed)
+    members = spark.read.parquet(f"{path}/members").withColumn("is_new", F.lit(False))
+    later = D.place_customers(X.product_incidence(lines), path).withColumn("is_new", F.lit(True))
+    return members.unionByName(later)
+
+
+def segment_count_scan(spark: SparkSession, root: str, counts: tuple[int, ...] = tuple(range(2, 9)),
+                       seed: int = G.DEFAULT_SEED, cutoff: int = CLUSTER_CUTOFF) -> DataFrame:
+    """Compare segmentations into 2 to 8 groups, to choose the number for the suggestion job."""
+    return D.scan_segment_counts(_vectors(spark, root, cutoff)[0], list(counts), seed)
+
+
 # --- special boxes ----------------------------------------------------------
 
 def most_sold_box_kind(boxes: DataFrame) -> str | None:
@@ -482,31 +542,41 @@ def write_segment_suggestions(spark: SparkSession, root: str, assignment: DataFr
 def suggest_with_segments(spark: SparkSession, root: str, assignment: DataFrame, seeds: DataFrame,
                           key: str = "customer") -> DataFrame:
     """All segments' rules applied to each seed cart, then varieties and their substitutes."""
+    return _suggest(spark, root, purchased(spark, root), assignment, seeds, key)
+
+
+def _suggest(spark, root, lines, assignment, seeds, key):
     t = _t(spark, root)
-    rules = segment_rules_for(purchased(spark, root), assignment)
-    labels = S.suggested_labels(seeds, rules, key)
+    labels = S.suggested_labels(seeds, segment_rules_for(lines, assignment), key)
     return C.suggestions_with_substitutes(t.variety(), t.replacement(), labels, key)
 
 
+def _recent_segments(lines: DataFrame, k: int) -> DataFrame:
+    """Balanced segments of the customers of ``lines`` (bought lines) after the cluster cutoff."""
+    recent = lines.filter(F.col("customer").isNotNull() & (F.col("charge_date") > CLUSTER_CUTOFF))
+    return more_balanced(X.purchase_vectors(cut_lineage(X.product_incidence(recent))), k)[0]
+
+
 def suggest_for_customer(spark: SparkSession, root: str, customers: DataFrame | None = None,
                          k: int = G.DEFAULT_K) -> DataFrame:
     """Cluster recent buyers, mine each cluster, score seed carts, return varieties and substitutes.
 
     ``customers`` (column ``customer``) picks whose carts are scored; by
     default every customer with a seed cart is served in the same job.
+    Lines are joined to their boxes once, for all steps.
     """
-    assignment, _ = balanced_assignment(spark, root, k)
-    seeds = seed_from_history(spark, root)
+    lines = bought(spark, root)
+    seeds = B.seed_from_history(lines)
     if customers is not None:
         seeds = seeds.join(customers.select("customer").distinct(), "customer", "left_semi")
-    return suggest_with_segments(spark, root, assignment, seeds)
+    return _suggest(spark, root, lines.filter(F.col("label").isNotNull()), _recent_segments(lines, k), seeds, "customer")
 
 
 def suggest_for_varieties(spark: SparkSession, root: str, variety_keys: DataFrame, k: int = G.DEFAULT_K) -> DataFrame:
     """The customer job seeded by variety keys (column ``variety_id``) instead of a history."""
-    assignment, _ = balanced_assignment(spark, root, k)
+    lines = bought(spark, root)
     seed = B.seed_from_varieties(_t(spark, root).variety(), variety_keys)
-    return suggest_with_segments(spark, root, assignment, seed, key="cart_id")
+    return _suggest(spark, root, lines.filter(F.col("label").isNotNull()), _recent_segments(lines, k), seed, "cart_id")
 
 
 def variety_seed_suggestions(spark: SparkSession, root: str, variety_keys: DataFrame) -> DataFrame:
@@ -592,6 +662,15 @@ def stream_window_word_count(spark: SparkSession, root: str) -> DataFrame:
     return W.read_table_or_empty(spark, f"{base}/out", "window_start timestamp, word string, count bigint")
 
 
+def stream_cart_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Read the box lines as a stream until caught up, and return the suggestions kept for open carts."""
+    base, t = work_dir(spark, "cart-suggestions"), _t(spark, root)
+    lines = A.line_stream(spark, table_path(root, "cart_box_item") + "*")
+    W.run_to_end(A.start_cart_suggestions(
+        lines, t.box_records(), t.variety(), group_rules(spark, root), f"{base}/out", f"{base}/checkpoint"))
+    return W.read_table_or_empty(spark, f"{base}/out", A.CART_SUGGESTIONS)
+
+
 def approx_top_words(spark: SparkSession, root: str, share: float = 0.001) -> DataFrame:
     w = cut_lineage(W.words(W.unique_messages(_t(spark, root).messages())).select("word"))
     return K.heavy_hitters(w, share)

@@ -55,7 +55,7 @@ def test_itemsets_and_rules(purchased, method):
 
 def test_seed_carts(t):
     seeds = {r["customer"]: r["items"] for r in
-             B.seed_from_history(t["cart_box_item"], t["cart_box"], t["variety"]).collect()}
+             B.seed_from_history(Ln.bought_lines(t["cart_box_item"], t["cart_box"], t["variety"])).collect()}
     assert seeds["c3"] == sorted([R, L])
     keys = t["variety"].sparkSession.createDataFrame([("v1",), ("v3",), ("v1",), ("zz",)], "variety_id string")
     cart = B.seed_from_varieties(t["variety"], keys).collect()
