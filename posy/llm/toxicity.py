@@ -28,8 +28,8 @@ TERM_LETTERS = range(3, 13)
 LEAST_SHARE = 0.005
 #: Terms are at least exp(3), about 20 times, as frequent in toxic documents.
 LEAST_LOG_ODDS = 3.0
-#: Size of the lexicon: the terms in the most toxic documents.
-MAX_TERMS = 20_000
+#: Exception phrases are so many words long, the first of which a term fits, and are sought in so many characters.
+PHRASE_WORDS, PHRASE_CHARACTERS = (1, 2, 3), 100
 
 #: Cyrillic and Greek letters and the Latin ones they look like.
 LOOKALIKES = {
@@ -59,7 +59,7 @@ def fold(text: str | None) -> str:
 
 @dataclass
 class Lexicon:
-    """Term weights, words that are not counted though a term fits, and the logistic model."""
+    """Term weights, phrases that are not counted though a term fits their first word, and the logistic model."""
 
     weights: dict[str, float]
     exceptions: frozenset[str] = frozenset()
@@ -93,19 +93,18 @@ def _features(hits: dict[int, float | None], folded: str) -> tuple[float, float]
     return np.log1p(total), np.log1p(1000 * total / len(folded))
 
 
-def _count_terms(known: frozenset[str] | None):
-    """Documents that hold each word beginning, among those in ``known`` if given."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                words = set(fold(text).split())
-                terms = {w[:n] for w in words for n in TERM_LETTERS if n <= len(w)}
-                found.update(terms if known is None else terms & known)
-        yield pa.RecordBatch.from_pydict({"term": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
-
-    return count
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Toxic and other documents that hold each word beginning."""
+    found: dict[str, list[int]] = {}
+    for batch in batches:
+        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
+            words = set(fold(text).split())
+            for term in {w[:n] for w in words for n in TERM_LETTERS if n <= len(w)}:
+                found.setdefault(term, [0, 0])[toxic] += 1
+    counts = list(zip(*found.values(), strict=True)) or [(), ()]
+    yield pa.RecordBatch.from_pydict(
+        {"term": pa.array(found, pa.string()), "clean": pa.array(counts[0], pa.int64()), "toxic": pa.array(counts[1], pa.int64())}
+    )
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> list[float]:
@@ -133,9 +132,11 @@ def fit_lexicon(
 ) -> Lexicon:
     """A lexicon from the documents that ``labels`` marks 1 (toxic) or 0.
 
-    About ``fit_documents`` of each label are used. Words that a term fits
-    but that only occur in other documents become exceptions. Without labels
-    of both kinds the lexicon is empty and every score is one half.
+    About ``fit_documents`` of each label are used. Phrases of one to three
+    words that begin with a term, but occur in other documents only, become
+    exceptions. Rows that repeat an id count each time, texts of any length
+    count whole. Without labels of both kinds the lexicon is empty and every
+    score is one half.
     """
     known = labels.filter(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("_id"), F.col(label).alias("toxic"))
     total = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
@@ -146,16 +147,14 @@ def fit_lexicon(
     chosen = known.filter(place < limit).distinct()
     texts = documents.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "_id")  # bounded by fit_documents
 
-    def terms(toxic: bool, among: frozenset[str] | None, least: int) -> dict[str, int]:
-        counted = texts.filter(F.col("toxic") == int(toxic)).select("text").mapInArrow(_count_terms(among), "term string, n long")
-        counted = counted.groupBy("term").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-        return {r[0]: r[1] for r in counted.orderBy(F.col("n").desc(), "term").limit(MAX_TERMS).collect()}
-
     n = {k: min(v, fit_documents) for k, v in total.items()}
-    in_toxic = terms(True, None, max(3, int(LEAST_SHARE * n[1])))
-    in_clean = terms(False, frozenset(in_toxic), 1)
-    odds = {t: np.log((k + 0.5) / (n[1] + 1)) - np.log((in_clean.get(t, 0) + 0.5) / (n[0] + 1)) for t, k in in_toxic.items()}
-    lexicon = Lexicon({t: float(w) for t, w in odds.items() if w >= LEAST_LOG_ODDS})
+    odds = F.log((F.col("toxic") + 0.5) / (n[1] + 1)) - F.log((F.col("clean") + 0.5) / (n[0] + 1))
+    terms = (
+        texts.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_count_terms, "term string, clean long, toxic long")
+        .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .filter(F.col("toxic") >= max(3, int(LEAST_SHARE * n[1]))).select("term", odds.alias("weight")).filter(F.col("weight") >= LEAST_LOG_ODDS)
+    )
+    lexicon = Lexicon({r.term: r.weight for r in terms.orderBy("term").collect()})  # bounded by the texts of fit_documents
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
@@ -164,15 +163,15 @@ def fit_lexicon(
             for body, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
                 folded = fold(body)
                 hits = lexicon.hits(automaton, folded)
-                words = sorted({folded[at + 1 : folded.index(" ", at + 1)] for at in hits})
-                rows.append((toxic, words, *map(float, _features(hits, folded))))
-            yield pa.RecordBatch.from_pylist([dict(zip(("toxic", "words", "total", "density"), r, strict=True)) for r in rows], schema)
-
-    schema = pa.schema({"toxic": pa.int32(), "words": pa.list_(pa.string()), "total": pa.float64(), "density": pa.float64()})
-    rows = texts.select("text", F.col("toxic").cast("int")).mapInArrow(match, "toxic int, words array<string>, total double, density double").collect()
-    toxic_words = {w for r in rows if r.toxic for w in r.words}
-    clean_words = Counter(w for r in rows if not r.toxic for w in r.words)
-    lexicon.exceptions = frozenset(w for w, k in clean_words.items() if k > 1 and w not in toxic_words)
+                phrases = {" ".join(folded[at + 1 : at + 1 + PHRASE_CHARACTERS].split(" ")[:k]) for at in hits for k in PHRASE_WORDS}
+                rows.append((toxic, sorted(phrases), *map(float, _features(hits, folded))))
+            yield pa.RecordBatch.from_pylist([dict(zip(("toxic", "phrases", "total", "density"), r, strict=True)) for r in rows], schema)
+
+    schema = pa.schema({"toxic": pa.int32(), "phrases": pa.list_(pa.string()), "total": pa.float64(), "density": pa.float64()})
+    rows = texts.select("text", F.col("toxic").cast("int")).mapInArrow(match, "toxic int, phrases array<string>, total double, density double").collect()
+    in_toxic = {p for r in rows if r.toxic for p in r.phrases}
+    in_clean = Counter(p for r in rows if not r.toxic for p in r.phrases)
+    lexicon.exceptions = frozenset(p for p, k in in_clean.items() if k > 1 and p.strip() and p not in in_toxic)
     y = np.array([r.toxic for r in rows], float)
     per_row = np.where(y == 1, total[1] / max(y.sum(), 1), total[0] / max((1 - y).sum(), 1))
     lexicon.model = _logistic(np.array([(r.total, r.density) for r in rows]), y, per_row / per_row.mean())

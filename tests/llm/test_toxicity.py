@@ -32,3 +32,20 @@ def test_lexicon_and_odd_rows(spark):
     none = fit_lexicon(docs, spark.createDataFrame([(1, 1)], "doc_id long, toxic int"))
     assert {r.score for r in toxicity(docs, none).collect()} == {0.5}
     assert toxicity(docs.limit(0), lexicon).count() == 0
+
+
+def test_learned_terms_and_phrases(spark):
+    """Rare terms are kept however many others there are, and a phrase is spared where only clean texts have it."""
+    toxic = [f"you rotten{'abcdefghij'[k % 10] * 3} zebraic fool w{k}" for k in range(300)]
+    clean = [f"a calm day number {k}" for k in range(300)] + ["the zebraic crossing is near"] * 4
+    rows = [(i, t, int(i < 300)) for i, t in enumerate(toxic + clean)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = fit_lexicon(docs, docs)
+    folded = [(set(fold(t).split()), y) for _, t, y in rows]
+    expected = set()
+    for term in {w[:n] for words, _ in folded for w in words for n in range(3, 13) if n <= len(w)}:
+        n = [sum(any(w.startswith(term) for w in words) for words, y in folded if y == label) for label in (0, 1)]
+        if n[1] >= 3 and (n[1] + 0.5) / 301 >= 20.0855369 * (n[0] + 0.5) / 305:
+            expected.add(term)
+    assert set(lexicon.weights) == expected and "rottenaaa" in expected
+    assert "zebraic crossing" in lexicon.exceptions and "zebraic" not in lexicon.exceptions
