@@ -25,8 +25,8 @@ KINDS = {"v": "aeiou", "c": "bcdfghjklmnpqrstvwxyz", "A": "ABCDEFGHIJKLMNOPQRSTU
 TRANSITIONS = [a + b for a in KINDS for b in KINDS]
 #: Labelled findings used to train, about, drawn by a hash of the finding.
 FIT_FINDINGS = 20_000
-#: Dictionary words taken from around the labelled findings.
-DICTIONARY_WORDS = 500
+#: Pieces of a value that may be words: letters up to a sign, a digit or a capital after a small letter.
+PIECE = "[A-Z]*[a-z]{2,}|[A-Z]{3,}"
 HASHED_FEATURES = 128
 
 
@@ -70,19 +70,27 @@ def find_candidates(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     )
 
 
-def _features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
+def dictionary(documents: DataFrame, *, text: str = "text") -> DataFrame:
+    """(word) for every word of three or more letters A-Z in ``documents``, in small letters; parts of longer strings are none."""
+    words = F.array_distinct(F.split(F.lower(F.regexp_replace(text, r"(?<!\S)[(]+|[.,;:!?)]+(?!\S)", "")), r"\s+"))
+    return cut_lineage(documents.select(F.explode(words).alias("word")).filter(F.col("word").rlike("^[a-z]{3,15}$")).distinct())
+
+
+def _features(findings: DataFrame, words: DataFrame) -> DataFrame:
     value, size = F.col("value"), F.length("value")
     kinds = F.translate(value, "".join(KINDS.values()), "".join(k * len(v) for k, v in KINDS.items()))
-    known = "|".join(sorted(dictionary, key=lambda w: (-len(w), w))) or "(?!)"
+    pieces = findings.select("value").distinct().select("value", F.explode(F.regexp_extract_all("value", F.lit(PIECE), F.lit(0))).alias("word"))
+    known = pieces.withColumn("word", F.lower("word")).join(words, "word").groupBy("value").agg(F.sum(F.length("word")).alias("known"))
 
     def share(pair: str) -> Column:
         return F.regexp_count("kinds", F.lit(f"{pair[0]}(?={pair[1]})")) / size
 
     return (
-        findings.withColumn("kinds", kinds)
+        findings.join(known, "value", "left")
+        .withColumn("kinds", kinds)
         .withColumns({f"from_{TRANSITIONS.index(p)}": share(p) for p in TRANSITIONS})
         .withColumn("size", size.cast("double"))
-        .withColumn("coverage", 1 - F.length(F.regexp_replace(F.lower(value), known, "")) / size)
+        .withColumn("coverage", F.coalesce("known", F.lit(0)) / size)
         .withColumns({n: F.lower(F.regexp_replace(n, r"[^\p{L}=:]+", "")) for n in NEIGHBOURS})
     )
 
@@ -90,28 +98,26 @@ def _features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
 class SecretModel:
     """A fitted forest with the dictionary that its features use."""
 
-    def __init__(self, model: PipelineModel, dictionary: list[str]) -> None:
-        self.model, self.dictionary = model, dictionary
+    def __init__(self, model: PipelineModel, words: DataFrame) -> None:
+        self.model, self.words = model, words
 
     def score(self, findings: DataFrame) -> DataFrame:
         """``findings`` (as from :func:`find_candidates`) with the probability of being a secret, ``secret``."""
         columns = [F.col(f"_own.{c}").alias(c) for c in findings.columns if c != "secret"]
-        rows = _features(findings.withColumn("_own", F.struct("*")), self.dictionary)
+        rows = _features(findings.withColumn("_own", F.struct("*")), self.words)
         return self.model.transform(rows).select(*columns, vector_to_array("probability")[1].alias("secret"))
 
 
-def fit_secret_model(labelled: DataFrame, *, trees: int = 30, depth: int = 8, seed: int = 0) -> SecretModel:
+def fit_secret_model(labelled: DataFrame, words: DataFrame, *, trees: int = 30, depth: int = 8, seed: int = 0) -> SecretModel:
     """A model from findings (as from :func:`find_candidates`) with a column ``label``, 1 for secrets and 0 for others.
 
-    Rows with another label are ignored. Both labels must occur.
+    ``words`` is the :func:`dictionary` that tells how much of a value is made
+    of words. Rows with another label are ignored. Both labels must occur.
     """
     rows = labelled.filter(F.col("label").isin(0, 1) & F.col("value").isNotNull()).na.fill("", ["path", *NEIGHBOURS])
     total = max(rows.count(), 1)
     place = F.pmod(F.xxhash64("value", *NEIGHBOURS), F.lit(1_000_000))
     rows = cut_lineage(rows.filter(place < FIT_FINDINGS / total * 1e6))
-    words = rows.select(F.explode(F.array(*NEIGHBOURS)).alias("word")).select(F.lower("word").alias("word"))
-    common = words.filter(F.col("word").rlike("^[a-z]{3,}$")).groupBy("word").count()
-    dictionary = [r[0] for r in common.orderBy(F.col("count").desc(), "word").limit(DICTIONARY_WORDS).collect()]
     numbers = ["size", "coverage", *[f"from_{k}" for k in range(len(TRANSITIONS))]]
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed)
     stages = [
@@ -119,10 +125,11 @@ def fit_secret_model(labelled: DataFrame, *, trees: int = 30, depth: int = 8, se
         VectorAssembler(inputCols=[*numbers, "context"], outputCol="features"),
         forest,
     ]
-    data = _features(rows, dictionary).withColumn("label", F.col("label").cast("double"))
-    return SecretModel(Pipeline(stages=stages).fit(data), dictionary)
+    data = _features(rows, words).withColumn("label", F.col("label").cast("double"))
+    return SecretModel(Pipeline(stages=stages).fit(data), words)
 
 
 def scan_secrets(documents: DataFrame, labelled: DataFrame, **columns: str) -> DataFrame:
     """All findings in ``documents`` with their probability of being a secret; ``columns`` as for :func:`find_candidates`."""
-    return fit_secret_model(labelled).score(find_candidates(documents, **columns))
+    words = dictionary(documents, text=columns.get("text", "text"))
+    return fit_secret_model(labelled, words).score(find_candidates(documents, **columns))

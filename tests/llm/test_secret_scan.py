@@ -2,7 +2,7 @@
 
 import random
 
-from posy.llm.secret_scan import find_candidates, fit_secret_model
+from posy.llm.secret_scan import _features, dictionary, find_candidates, fit_secret_model
 
 
 def test_candidates(spark):
@@ -40,6 +40,17 @@ def test_held_out_findings(spark):
         before = ("commit", "id") if kind == 3 else ("key", "=")
         made_up.append((i, 0, value, "a.py", *before, "the", int(kind == 0)))
     findings = spark.createDataFrame(made_up, "doc_id long, at long, value string, path string, before_2 string, before_1 string, after_1 string, label int")
-    out = fit_secret_model(findings.filter("doc_id < 800")).score(findings.filter("doc_id >= 800")).collect()
+    words = spark.createDataFrame([("your",), ("secret",), ("key",), ("goes",), ("here",)], "word string")
+    out = fit_secret_model(findings.filter("doc_id < 800"), words).score(findings.filter("doc_id >= 800")).collect()
     assert len(out) == 400
     assert sum((r.secret >= 0.5) == bool(r.label) for r in out) >= 396
+
+
+def test_share_of_dictionary_words(spark):
+    texts = ["The river, a Key (stone). x_river2 re", None, "", "bridge"]
+    words = dictionary(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r.word for r in words.collect()} == {"the", "river", "key", "stone", "bridge"}
+    values = {"riverKeyStone-xyz": 13 / 17, "KEY_river_river_1": 13 / 17, "0123456789abcdef": 0.0}
+    rows = [(v, "", "", "") for v in values] * 2
+    got = _features(spark.createDataFrame(rows, "value string, before_2 string, before_1 string, after_1 string"), words).collect()
+    assert len(got) == 6 and {r.value: round(r.coverage, 9) for r in got} == {v: round(c, 9) for v, c in values.items()}
