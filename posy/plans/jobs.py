@@ -21,6 +21,7 @@ from posy.operators import mining as M
 from posy.operators import scoring as S
 from posy.operators import segment_model as D
 from posy.operators import segments as G
+from posy.operators import similar as P
 from posy.operators import sketches as K
 from posy.operators import snapshot as N
 from posy.sources import json_export as J
@@ -135,6 +136,11 @@ def customer_labels(spark: SparkSession, root: str) -> DataFrame:
     return B.customer_labels(purchased(spark, root))
 
 
+def similar_customers(spark: SparkSession, root: str, min_similarity: float = P.MIN_SIMILARITY) -> DataFrame:
+    """Pairs of customers who share at least half of all labels that the two bought."""
+    return P.similar_customers(customer_labels(spark, root), min_similarity)
+
+
 def label_frequency(spark: SparkSession, root: str) -> DataFrame:
     return B.label_frequency(purchased(spark, root))
 

@@ -141,3 +141,11 @@ def test_suggestion_job_equals_a_search_over_all_rules(spark, data_dir, by):
         want |= {(cart, v) for v in found} | {(cart, b) for a, b in pairs if a in found and b is not None and b not in found}
     rows = got.collect()
     assert want and len(rows) == len(want) and {(r[0], r.variety_id) for r in rows} == want
+
+
+def test_written_pairs_and_rejects_make_up_all_records(spark, data_dir, tmp_path):
+    root = f"{data_dir}/odd"
+    jobs.write_replacement_pairs(spark, root, str(tmp_path))
+    pairs, rejected = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("pairs", "rejected"))
+    assert rejected.count() > 0
+    assert rejected.count() + pairs.agg({"records": "sum"}).first()[0] == Tables(spark, root).replacement().count()
