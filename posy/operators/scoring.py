@@ -198,6 +198,24 @@ def segment_rule_lift_gap(rules: DataFrame, basket_items: DataFrame) -> DataFram
     )
 
 
+def serving_rules(rules: DataFrame) -> DataFrame:
+    """The fewest (antecedent, consequent) that suggest the same labels for every cart as ``rules``.
+
+    A rule is left out when another with the same consequent needs only some
+    of its antecedent's labels. Rules of several groups count together.
+    """
+    distinct = cut_lineage(rules.select("antecedent", "consequent").distinct())
+    # Antecedents are carts here, each label marked with the consequent, so that only rules for it meet.
+    marked = F.transform("antecedent", lambda label: F.struct(F.col("consequent")[0].alias("for"), label.alias("label")))
+    carts = distinct.select("antecedent", "consequent", marked.alias("items"))
+    fired = fired_rules(
+        carts.withColumnsRenamed({"antecedent": "whole", "consequent": "suggests"}),
+        carts.select(F.col("items").alias("antecedent"), "consequent"), ("whole", "suggests"),
+    )
+    wider = fired.filter(F.size("antecedent") < F.size("whole")).select(F.col("whole").alias("antecedent"), F.col("suggests").alias("consequent"))
+    return distinct.join(wider, ["antecedent", "consequent"], "left_anti")
+
+
 def backtest(seeds: DataFrame, rules: DataFrame, later: DataFrame) -> DataFrame:
     """Per customer with a seed cart and later purchases: how well the rules foretold what it bought.
 

@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 from posy.operators import baskets as B
 from posy.operators import catalog as C
 from posy.operators import features as X
+from posy.operators import kept_rules as U
 from posy.operators import lines as L
 from posy.operators import mining as M
 from posy.operators import scoring as S
 from posy.operators import segment_model as D
 from posy.operators import segments as G
+from posy.operators import sequences as Q
 from posy.operators import similar as P
 from posy.operators import sketches as K
 from posy.operators import snapshot as N
+from posy.operators import substitutes as H
+from posy.operators import taste as Y
 from posy.sources import json_export as J
 from posy.sources.store import cut_lineage, merge_stored, read_stored, work_dir, write_stored
 from posy.sources.tables import Tables, table_path
@@ -37,6 +41,8 @@ COVERAGE_THRESHOLDS = ((0.02, 0.3), (0.02, 0.6), (0.1, 0.3), (0.1, 0.6))
 CLUSTER_CUTOFF = 20240101
 # Suggestions and stored segments are tried on purchases after this date.
 BACKTEST_CUTOFF = 20250101
+# Days on which the stored rules are brought up to date.
+UPKEEP_DATES = (20241231, 20250331, 20250630, 20250930, 20251231)
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -116,6 +122,11 @@ def substitute_groups(spark: SparkSession, root: str) -> DataFrame:
     return C.substitute_groups(_t(spark, root).replacement())
 
 
+def ranked_substitutes(spark: SparkSession, root: str, min_score: float = H.MIN_SCORE) -> DataFrame:
+    """Direct and indirect substitutes of each variety, by how close they are."""
+    return H.ranked_substitutes(_t(spark, root).replacement(), min_score)
+
+
 def labels_to_varieties(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue varieties of every label that occurs in a purchased line."""
     labels = purchased(spark, root).select("label").distinct()
@@ -274,6 +285,46 @@ def suggestion_backtest(spark: SparkSession, root: str, cutoff: int = BACKTEST_C
     return S.backtest(B.seed_from_history(past), rules, later)
 
 
+def rules_kept_current(spark: SparkSession, root: str, dates: tuple[int, ...] = UPKEEP_DATES) -> DataFrame:
+    """The group rules as of each of ``dates``, each run adding only the purchases since the one before."""
+    path = work_dir(spark, "rules")
+    keep_rules_current(spark, root, path, dates)
+    return U.current_rules(spark, path)
+
+
+def keep_rules_current(spark: SparkSession, root: str, path: str, dates: tuple[int, ...]) -> None:
+    """Bring the baskets, label-set counts and rules stored under ``path`` up to each of ``dates``."""
+    lines = L.with_purchase_date(bought(spark, root), _t(spark, root).box_records())
+    lines = cut_lineage(lines.filter(F.col("label").isNotNull() & F.col("purchase_date").isNotNull()))
+    days = lines.groupBy("purchase").agg(F.first("purchase_date").alias("purchase_date"))
+    baskets = cut_lineage(B.baskets(lines, B.MIN_LABELS_GROUP).select("purchase", "items").join(days, "purchase"))
+    for date in dates:
+        U.take_in_baskets(baskets, path, date)
+
+
+def purchase_sequences(spark: SparkSession, root: str, min_support: float = Q.MIN_SUPPORT) -> DataFrame:
+    """Sequences of label sets that many customers buy date after date."""
+    return Q.purchase_sequences(purchased(spark, root), min_support)
+
+
+def learned_suggestions(spark: SparkSession, root: str, cutoff: int = BACKTEST_CUTOFF) -> DataFrame:
+    """New labels for each customer, ranked by a taste learned from purchases up to ``cutoff``."""
+    path = work_dir(spark, "taste")
+    write_learned_suggestions(spark, root, path, cutoff)
+    return spark.read.parquet(f"{path}/suggestions")
+
+
+def write_learned_suggestions(spark: SparkSession, root: str, out: str, cutoff: int = BACKTEST_CUTOFF) -> None:
+    """Write the model, ``out/suggestions``, and in ``out/quality`` how well they foretell later purchases."""
+    lines = L.with_purchase_date(bought(spark, root), _t(spark, root).box_records())
+    lines = cut_lineage(lines.filter(F.col("label").isNotNull() & F.col("customer").isNotNull()))
+    past = lines.filter(F.col("purchase_date") <= cutoff).select("customer", "label").distinct()
+    Y.fit_taste(cut_lineage(past), out)
+    Y.suggest_by_taste(spark, out).write.parquet(f"{out}/suggestions")
+    later = lines.filter(F.col("purchase_date") > cutoff)
+    Y.taste_quality(spark.read.parquet(f"{out}/suggestions"), later, out).write.parquet(f"{out}/quality")
+
+
 def next_purchase_labels(spark: SparkSession, root: str) -> DataFrame:
     """For each label, the labels that its buyers bought on a later date."""
     return B.next_purchase_labels(purchased(spark, root))
@@ -526,6 +577,11 @@ def write_segment_rules(purchased_lines_df: DataFrame, assignment: DataFrame, ou
     segment_rules_for(purchased_lines_df, assignment).write.mode("overwrite").partitionBy("segment").parquet(out)
 
 
+def write_serving_rules(rules: DataFrame, out: str) -> None:
+    """Write the smallest rule table that serves every cart like ``rules``."""
+    S.serving_rules(rules).write.parquet(out)
+
+
 def write_segment_roster(assignment: DataFrame, out: str) -> None:
     """Write the assignment table to ``out/assignment`` and the roster report to ``out/roster``."""
     assignment.select("customer", "segment").write.mode("overwrite").parquet(f"{out}/assignment")
