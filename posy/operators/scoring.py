@@ -12,6 +12,8 @@ labels otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -224,7 +226,12 @@ def backtest(seeds: DataFrame, rules: DataFrame, later: DataFrame) -> DataFrame:
     ``precision`` and ``recall`` are null where nothing was suggested or bought.
     """
     seeds = cut_lineage(seeds)
-    suggested = suggested_labels(seeds, rules, exclude_owned=True).withColumn("suggested", F.lit(1))
+    return judge(seeds, suggested_labels(seeds, rules, exclude_owned=True), later)
+
+
+def judge(seeds: DataFrame, suggested: DataFrame, later: DataFrame) -> DataFrame:
+    """:func:`backtest` of given suggestions: distinct (customer, label), none of them in the customer's seed."""
+    suggested = suggested.withColumn("suggested", F.lit(1))
     bought = (
         later.filter(F.col("customer").isNotNull()).select("customer", "label").distinct().join(seeds, "customer")
         # A customer who bought only what its seed holds still has a row.
@@ -238,3 +245,29 @@ def backtest(seeds: DataFrame, rules: DataFrame, later: DataFrame) -> DataFrame:
         "customer", "suggested", "bought", "hits",
         F.try_divide("hits", "suggested").alias("precision"), F.try_divide("hits", "bought").alias("recall"),
     )
+
+
+def compare_methods(seeds: DataFrame, all_rules: DataFrame, segment_rules: DataFrame, assignment: DataFrame, later: DataFrame) -> DataFrame:
+    """One row per method: how well rules over all customers, the own segment's and every segment's foretell purchases.
+
+    Sums of :func:`judge` over the same customers for each method, so their
+    precision and recall can be set side by side.
+    """
+    seeds = cut_lineage(seeds)
+    fired = fired_rules(seeds, segment_rules, ("customer",), ("segment",)).filter(~F.array_contains("items", F.col("label")))
+    fired = cut_lineage(fired.select("customer", "segment", "label").distinct())
+    methods = {
+        "all_customers": suggested_labels(seeds, all_rules, exclude_owned=True),
+        "own_segment": fired.join(assignment.select("customer", "segment").distinct(), ["customer", "segment"], "left_semi"),
+        "all_segments": fired,
+    }
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    rows = [
+        judge(seeds, suggested.select("customer", "label").distinct(), later)
+        .agg(F.count(F.lit(1)).alias("customers"), total("suggested"), total("bought"), total("hits"))
+        .select(F.lit(method).alias("method"), "*")
+        for method, suggested in methods.items()
+    ]
+    return reduce(DataFrame.unionByName, rows).withColumns(
+        {"precision": F.try_divide("hits", "suggested"), "recall": F.try_divide("hits", "bought")}
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from posy.sources.store import cut_lineage
 
 TOP = 10
-RANK, REGULARIZATION, CONFIDENCE, ROUNDS = 4, 0.3, 1.0, 10
+RANK, REGULARIZATION, CONFIDENCE, ROUNDS = 8, 0.5, 1.0, 4
 
 
 def numbered(keys: DataFrame, into: str) -> DataFrame:

@@ -278,13 +278,26 @@ def _group_rules(lines: DataFrame) -> DataFrame:
 
 def suggestion_backtest(spark: SparkSession, root: str, cutoff: int = BACKTEST_CUTOFF) -> DataFrame:
     """Mine rules and seed carts from purchases up to ``cutoff``; compare the suggestions with later purchases."""
-    dated = cut_lineage(L.with_purchase_date(bought(spark, root), _t(spark, root).box_records()))
-    past = dated.filter(F.col("purchase_date") <= cutoff)
-    later = dated.filter((F.col("purchase_date") > cutoff) & F.col("label").isNotNull())
+    past, later = _split_in_time(spark, root, cutoff)
     rules = _group_rules(past.filter(F.col("label").isNotNull()))
     return S.backtest(B.seed_from_history(past), rules, later)
 
 
+def _split_in_time(spark, root, cutoff):
+    """(bought lines of purchases up to ``cutoff``, labelled lines of later ones)."""
+    dated = cut_lineage(L.with_purchase_date(bought(spark, root), _t(spark, root).box_records()))
+    later = dated.filter((F.col("purchase_date") > cutoff) & F.col("label").isNotNull())
+    return dated.filter(F.col("purchase_date") <= cutoff), later
+
+
+def suggestion_method_comparison(spark: SparkSession, root: str, assignment: DataFrame, cutoff: int = BACKTEST_CUTOFF) -> DataFrame:
+    """Whether rules mined per segment of ``assignment`` foretell later purchases better than rules over all customers."""
+    past, later = _split_in_time(spark, root, cutoff)
+    labelled = past.filter(F.col("label").isNotNull())
+    rules = segment_rules_for(labelled, assignment)
+    return S.compare_methods(B.seed_from_history(past), _group_rules(labelled), rules, assignment, later)
+
+
 def rules_kept_current(spark: SparkSession, root: str, dates: tuple[int, ...] = UPKEEP_DATES) -> DataFrame:
     """The group rules as of each of ``dates``, each run adding only the purchases since the one before."""
     path = work_dir(spark, "rules")
@@ -481,9 +494,10 @@ def most_even(fits: list[tuple[str, DataFrame]]) -> tuple[DataFrame, str]:
 
 
 def balanced_segments(spark: SparkSession, root: str, k: int = G.DEFAULT_K) -> DataFrame:
-    """Roster of the more balanced of the two fits."""
+    """Each customer's segment in the more balanced of the two fits, with the segment's size and the fit's name."""
     winner, name = balanced_assignment(spark, root, k)
-    return G.segment_roster(winner).withColumn("model", F.lit(name))
+    sizes = winner.groupBy("segment").agg(F.count(F.lit(1)).alias("segment_size"))
+    return winner.join(F.broadcast(sizes), "segment").select("customer", "segment", "segment_size", F.lit(name).alias("model"))
 
 
 def new_customer_segments(spark: SparkSession, root: str, until: int = BACKTEST_CUTOFF, k: int = 3, seed: int = G.DEFAULT_SEED,

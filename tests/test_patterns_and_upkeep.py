@@ -1,4 +1,4 @@
-"""Ranked substitutes, purchase sequences, rules kept current and serving rules, on small made-up tables."""
+"""Ranked substitutes, purchase sequences, rule upkeep, serving rules and learned taste, on small made-up tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ import numpy as np
 from posy.operators import kept_rules as U
 from posy.operators import mining as M
 from posy.operators import substitutes as H
-from posy.operators.scoring import serving_rules
+from posy.operators import taste as Y
+from posy.operators.scoring import compare_methods, serving_rules
 from posy.operators.sequences import purchase_sequences
 from posy.sources.store import read_stored
 
@@ -97,3 +98,43 @@ def test_serving_rules_suggest_the_same_with_none_to_spare(spark):
     carts = [set(c) for n in range(6) for c in combinations("abcde", n)]
     assert len(got) == len(kept) < len(rules) and all(suggest(kept, c) == suggest(rules, c) for c in carts)
     assert all(any(suggest(kept - {rule}, c) != suggest(rules, c) for c in carts) for rule in kept)
+
+
+def test_learned_taste(spark, tmp_path):
+    draw = random.Random(9)
+    labels = [f"{side}{k}" for side in "lr" for k in range(8)]
+    own = {f"{side}-{c}": {x for x in labels if draw.random() < (0.6 if x[0] == side else 0.05)} for side in "lr" for c in range(20)}
+    own |= {"everything": set(labels), "l-one": {"l0"}}
+    own = {c: held for c, held in own.items() if held}
+    pairs = [(c, x) for c, held in own.items() for x in sorted(held)]
+    Y.fit_taste(spark.createDataFrame(pairs, "customer string, label string").repartition(5), str(tmp_path))
+    found = Y.suggest_by_taste(spark, str(tmp_path), 3)
+    got = {}
+    for r in found.orderBy("customer", "position").collect():
+        got.setdefault(r.customer, []).append((r.position, r.label, r.score))
+    assert got.keys() == own.keys() - {"everything"}
+    for customer, rows in got.items():
+        assert [p for p, _, _ in rows] == list(range(1, 1 + min(3, len(labels) - len(own[customer]))))
+        assert len({x for _, x, _ in rows} - own[customer]) == len(rows) and [s for *_, s in rows] == sorted((s for *_, s in rows), reverse=True)
+    first = [(c[0], rows[0][1][0]) for c, rows in got.items() if len([x for x in own[c] if x[0] == c[0]]) < 8]
+    assert sum(a == b for a, b in first) > 0.9 * len(first)
+
+    later = [(c, x) for c in [*own, "stranger"] for x in [*labels, "unknown"] if draw.random() < 0.3]
+    quality = Y.taste_quality(found, spark.createDataFrame(later * 2, "customer string, label string"), str(tmp_path), 3).first()
+    fans = {x: sum(x in held for held in own.values()) for x in labels}
+    popular = {c: sorted(set(labels) - held, key=lambda x: (-fans[x], x))[:3] for c, held in own.items()}
+    new = [(c, x) for c, x in later if c in own and x in labels and x not in own[c]]
+    assert quality.first_purchases == len(new) and quality.popular == sum(x in popular[c] for c, x in new)
+    assert quality.suggested == sum(x in {y for _, y, _ in got[c]} for c, x in new)
+
+
+def test_methods_compared(spark):
+    seeds = spark.createDataFrame([("a", ["x"]), ("b", ["x", "y"]), ("c", ["z"])], "customer string, items array<string>")
+    rules = [(0, ["x"], ["v"]), (1, ["x"], ["w"]), (1, ["y"], ["x"]), (0, ["y"], ["w"])]
+    rules = spark.createDataFrame(rules, "segment int, antecedent array<string>, consequent array<string>")
+    later = spark.createDataFrame([("a", "v"), ("a", "x"), ("b", "w"), ("b", "w"), ("d", "v")], "customer string, label string")
+    assignment = spark.createDataFrame([("a", 0), ("b", 1), ("c", 0)], "customer string, segment int")
+    rows = compare_methods(seeds, rules.filter("segment = 0"), rules, assignment, later).collect()
+    assert {r.method: tuple(r)[1:5] for r in rows} == {"all_customers": (2, 3, 2, 2), "own_segment": (2, 2, 2, 2), "all_segments": (2, 4, 2, 2)}
+    nobody = compare_methods(seeds, rules, rules, assignment, later.limit(0)).collect()
+    assert [tuple(r)[1:] for r in nobody] == [(0, 0, 0, 0, None, None)] * 3
