@@ -520,6 +520,8 @@ def segment_count_scan(spark: SparkSession, root: str, counts: tuple[int, ...] =
 
 # --- special boxes ----------------------------------------------------------
 
+PROFILE_COLUMNS = ("customer", "purchase", "variety", "total_items", "current_percentage")
+
 def most_sold_box_kind(boxes: DataFrame) -> str | None:
     """The box kind on the most bought-or-not boxes (ties: smaller key); a scalar for the driver."""
     row = (
@@ -532,8 +534,7 @@ def most_sold_box_kind(boxes: DataFrame) -> str | None:
 
 def _special(spark, root, special):
     t = _t(spark, root)
-    boxes = t.boxes()
-    return boxes, (special if special is not None else most_sold_box_kind(boxes))
+    return t.boxes(*PROFILE_COLUMNS), (special if special is not None else most_sold_box_kind(t.boxes("variety")))
 
 
 def special_box_profile(spark: SparkSession, root: str, special: str | None = None) -> DataFrame:
@@ -572,7 +573,7 @@ def write_special_box_segments(spark: SparkSession, root: str, out: str, special
 
 
 def box_kind_profile(spark: SparkSession, root: str) -> DataFrame:
-    return X.box_kind_profile(_t(spark, root).boxes())
+    return X.box_kind_profile(_t(spark, root).boxes(*PROFILE_COLUMNS))
 
 
 # --- per-segment mining and suggestions -------------------------------------

@@ -114,14 +114,15 @@ class Tables:
     def replacement(self) -> DataFrame:
         return self.raw("replacement")
 
-    def boxes(self) -> DataFrame:
-        """Boxes, one row per box_id.
+    def boxes(self, *columns: str) -> DataFrame:
+        """Boxes, one row per box_id; with ``columns``, only these and the box_id are read.
 
         Copies from overlapping export pages are equal in every column, so a
         hash distinct drops them. Jobs that join boxes to lines use
         :meth:`box_records` instead and drop copies once, after the join.
         """
-        return self.raw("cart_box").distinct()
+        boxes = self.raw("cart_box")
+        return (boxes.select("box_id", *columns) if columns else boxes).distinct()
 
     def box_records(self) -> DataFrame:
         """Boxes as exported, exact copies included."""

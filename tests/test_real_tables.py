@@ -79,9 +79,10 @@ def test_bisecting_gmm_and_balanced(spark, root):
     assert bis.select("segment").distinct().count() <= 3
     for r in jobs.gmm_segments(spark, root).collect():
         assert abs(sum(r["probability"]) - 1) < 1e-6 and r["segment"] == int(np.argmax(r["probability"]))
-    roster = jobs.balanced_segments(spark, root).collect()
-    assert sum(r["count"] for r in roster) == n
-    assert sorted(r["position"] for r in roster) == list(range(1, len(roster) + 1))
+    balanced = jobs.balanced_segments(spark, root).collect()
+    sizes = Counter(r["segment"] for r in balanced)
+    assert len({r["customer"] for r in balanced}) == len(balanced) == n
+    assert all(r["segment_size"] == sizes[r["segment"]] for r in balanced)
 
 
 def test_stream_word_count_sums_to_word_count(spark, root):

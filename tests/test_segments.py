@@ -103,5 +103,5 @@ def test_jobs_assign_each_customer_once(spark, data_dir, sf):
     for fn in (jobs.kmeans_segments, jobs.bisecting_segments, jobs.gmm_segments):
         out = fn(spark, root)
         assert out.count() == out.select("customer").distinct().count() == jobs.purchase_vectors(spark, root).count()
-    roster = jobs.balanced_segments(spark, root)
-    assert roster.agg({"count": "sum"}).first()[0] == jobs.purchase_vectors(spark, root).count()
+    balanced = jobs.balanced_segments(spark, root)
+    assert balanced.count() == balanced.select("customer").distinct().count() == jobs.purchase_vectors(spark, root).count()
