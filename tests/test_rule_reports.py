@@ -9,6 +9,7 @@ import pytest
 from posy.operators import mining as M
 from posy.operators import scoring as S
 from posy.plans import jobs
+from posy.sources.store import cut_lineage
 
 
 def test_lift_gap_equals_a_count_over_all_baskets(spark):
@@ -51,3 +52,12 @@ def test_coverage_of_no_carts_is_null(spark):
     rules = spark.createDataFrame([(0.1, ["a"], ["b"], 0.5)], "min_support double, antecedent array<string>, consequent array<string>, confidence double")
     pairs = spark.createDataFrame([(0.1, 0.3)], "min_support double, min_confidence double")
     assert tuple(S.rule_coverage(carts, rules, pairs).first()) == (0.1, 0.3, 1, 0, 0, None, 0, 0, None)
+
+
+def test_carts_are_not_broadcast_to_meet_the_rules(spark):
+    carts = cut_lineage(spark.createDataFrame([(i, ["a", "b", "c"]) for i in range(50)], "cart int, items array<string>"))
+    rules = spark.createDataFrame([(["a", "b"], ["x"]), (["d"], ["y"])], "antecedent array<string>, consequent array<string>")
+    fired = S.fired_rules(carts, rules, ("cart",))
+    plan = fired._jdf.queryExecution().sparkPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+    assert fired.count() == 50
