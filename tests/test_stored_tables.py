@@ -1,10 +1,12 @@
 """Stored tables: interrupted and empty writes, many changes; and fits that must converge."""
 
+import time
+
 import numpy as np
 
 from posy.operators.scoring import merged_predictions
 from posy.operators.segments import kmeans
-from posy.sources.store import COMPACT_AFTER, merge_stored, read_stored, write_stored
+from posy.sources.store import COMPACT_AFTER, SHUFFLE_CLEANUP, cut_lineage, merge_stored, read_stored, write_stored
 
 
 def test_runs(spark, tmp_path):
@@ -41,3 +43,20 @@ def test_segments_without_rules_predict_nothing(spark):
     for some, want in ((rules, {(("z",), "1"), ((), "1")}), (rules.limit(0), {((), "1")})):
         got = merged_predictions(subsets, some, segments).collect()
         assert {(tuple(r.prediction), r.subset_id) for r in got} == want
+
+
+def test_shuffle_files_go_when_a_step_is_stored(spark):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = manager.getAllFiles()
+        names = [files.apply(i).getName() for i in range(files.size())]
+        return {name for name in names if name.startswith("shuffle_")}
+
+    before, setting = shuffled(), spark.conf.get(SHUFFLE_CLEANUP)
+    stored = cut_lineage(spark.range(1000).repartition(3, "id"))
+    end = time.monotonic() + 20  # Spark deletes them in the background
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert stored.count() == 1000 and spark.conf.get(SHUFFLE_CLEANUP) == setting

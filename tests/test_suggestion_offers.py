@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from posy.operators import catalog as C
 
 
@@ -26,3 +28,13 @@ def test_suggestions_are_not_stored_on_the_way(spark, monkeypatch):
         near = {b for a, b in pairs if a in inside} | {a for a, b in pairs if b in inside}
         want += [(customer, v, "suggested") for v in inside] + [(customer, v, "substitute") for v in near - inside - {None}]
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_many_suggestions_take_little_room_in_a_file(spark, tmp_path):
+    named = lambda kind, n: spark.range(n).select(F.sha2(F.concat(F.lit(kind), "id"), 256).alias(kind))
+    varieties = named("variety_id", 20_000).withColumns({"product_group": F.lit("rose"), "color": F.lit("red")})
+    labels = named("customer", 320).withColumn("label", F.lit("rose red"))
+    none = spark.createDataFrame([], "variety string, replace string")
+    C.suggestions_with_substitutes(varieties, none, labels, "customer").write.parquet(f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 6_400_000
+    assert sum(f.stat().st_size for f in (tmp_path / "out").glob("*.parquet")) < 64_000_000
