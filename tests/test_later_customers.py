@@ -143,6 +143,16 @@ def test_suggestion_job_equals_a_search_over_all_rules(spark, data_dir, by):
     assert want and len(rows) == len(want) and {(r[0], r.variety_id) for r in rows} == want
 
 
+def test_segment_suggestions_join_lines_to_boxes_once(spark, data_dir, tmp_path, monkeypatch):
+    root, joins = f"{data_dir}/sf0.001", []
+    for name in ("bought_lines", "purchased_lines"):
+        join = getattr(jobs.L, name)
+        monkeypatch.setattr(jobs.L, name, lambda *tables, join=join: joins.append(tables) or join(*tables))
+    customers = Tables(spark, root).box_records().filter("customer is not null").select("customer").distinct()
+    jobs.write_segment_suggestions(spark, root, customers.withColumn("segment", F.crc32("customer") % 2), f"{tmp_path}/out")
+    assert len(joins) == 1 and spark.read.parquet(f"{tmp_path}/out").count() > 0
+
+
 def test_written_pairs_and_rejects_make_up_all_records(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
     jobs.write_replacement_pairs(spark, root, str(tmp_path))
